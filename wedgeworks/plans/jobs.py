@@ -72,10 +72,20 @@ def close_stored_paths(spark: SparkSession, paths_folder: str, edges: DataFrame)
 def reduce_side_triangle_job(spark: SparkSession, input_dir: str, output_dir: str,
                              max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Path stage to ``<output>/Temp``, then the closing stage over the stored paths."""
+    edges = path_stage(spark, input_dir, output_dir, max_id)
+    return _report(spark, close_stored_paths(spark, _join(output_dir, "Temp"), edges), output_dir)
+
+
+def path_stage(spark: SparkSession, input_dir: str, output_dir: str,
+               max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Write the two-hop paths of the bounded ``<input>/edges.csv`` to ``<output>/Temp``.
+
+    Returns the bounded edges for the closing stage. The write commits with a
+    ``_SUCCESS`` marker, which the closing stage requires.
+    """
     edges = filter_max_id(read_edges(spark, _join(input_dir, "edges.csv")), max_id)
-    temp = _join(output_dir, "Temp")
-    write_paths(two_hop_paths(edges), temp)
-    return _report(spark, close_stored_paths(spark, temp, edges), output_dir)
+    write_paths(two_hop_paths(edges), _join(output_dir, "Temp"))
+    return edges
 
 
 def closing_stage_restart(spark: SparkSession, input_dir: str, output_dir: str,

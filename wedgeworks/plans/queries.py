@@ -26,6 +26,7 @@ from wedgeworks.plans import batch as batch_plans
 from wedgeworks.plans import counters, quality, reach, triangles
 from wedgeworks.session import fresh_path
 from wedgeworks.sources import edge_lines as lines_plans
+from wedgeworks.sources import edge_text as text_sources
 from wedgeworks.sources import tables
 
 
@@ -88,6 +89,14 @@ def two_hop_paths(spark: SparkSession, folder: str, max_id: int | None = DEFAULT
 TWO_HOP_PATHS_SQL = _BOUNDED + "SELECT src, mid, dst FROM paths"
 
 
+def paths_csv_export(spark: SparkSession, folder: str, max_id: int | None = DEFAULT_MAX_ID,
+                     out: str | None = None) -> DataFrame:
+    """Write the two-hop paths as headerless ``a,b,c`` lines and return them read back."""
+    out = out or fresh_path(spark, "paths")
+    text_sources.write_paths(walks.two_hop_paths(_bounded(spark, folder, max_id)), out)
+    return text_sources.read_paths(spark, out)
+
+
 def closed_paths_shuffle(spark: SparkSession, folder: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Paths closed by an edge back to their start, once per copy of that edge."""
     return walks.closed_paths(_bounded(spark, folder, max_id))

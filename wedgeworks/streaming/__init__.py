@@ -1 +1,15 @@
 """Structured Streaming jobs over edge files landing in a folder."""
+
+from wedgeworks.streaming.files import edge_file_lines
+from wedgeworks.streaming.ingest import ingested_edges, quarantined_lines, start_edge_file_ingest
+from wedgeworks.streaming.triangles import current_triangle_count, new_triangles, start_stream_triangle_count
+
+__all__ = [
+    "edge_file_lines",
+    "ingested_edges",
+    "quarantined_lines",
+    "start_edge_file_ingest",
+    "current_triangle_count",
+    "new_triangles",
+    "start_stream_triangle_count",
+]
