@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 # A field is an id when it is an optional sign followed by ASCII digits, nothing else.
 # \A and \z anchor at the absolute ends, so a trailing carriage return never matches.
 ID_SYNTAX = r"\A[+-]?[0-9]+\z"
-# One pair of enclosing double quotes is removed before the syntax check.
-QUOTED = r"(?s)\A\"(.*)\"\z"
-
-
 def within_bound(max_id: int | None, src: str = "src", dst: str = "dst") -> Column:
     """True when both ids are at most ``max_id`` (inclusive, no lower bound).
 
@@ -24,8 +20,9 @@ def within_bound(max_id: int | None, src: str = "src", dst: str = "dst") -> Colu
 
 
 def unquote(field: Column) -> Column:
-    """Remove one pair of enclosing double quotes, if present."""
-    return F.when(field.rlike(QUOTED), F.regexp_extract(field, QUOTED, 1)).otherwise(field)
+    """Remove one pair of enclosing double quotes, if present (plain string functions)."""
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
 def strict_id(field: Column) -> tuple[Column, Column]:
