@@ -93,3 +93,24 @@ def test_recursive_scan_fails_without_files(spark, scratch):
     os.makedirs(root)
     with pytest.raises(FileNotFoundError):
         read_edges(spark, os.path.join(scratch, "empty"), recursive=True)
+
+
+def test_reduce_side_job_and_restart(spark, scratch, capsys):
+    from wedgeworks.plans import jobs
+
+    input_dir = os.path.join(scratch, "input")
+    os.makedirs(input_dir)
+    _write(input_dir, "edges.csv", "1,2\n1,2\n2,3\n3,1\n60000,1\n")
+    out = os.path.join(scratch, "out")
+    assert jobs.reduce_side_triangle_job(spark, input_dir, out).first()[0] == 6
+    assert "TRIANGLE:6" in capsys.readouterr().out
+    assert jobs.closing_stage_restart(spark, input_dir, out).first()[0] == 6
+    with pytest.raises(FileNotFoundError):
+        jobs.closing_stage_restart(spark, input_dir, os.path.join(scratch, "never_written"))
+    lookup = os.path.join(scratch, "lookup", "a", "b")
+    os.makedirs(lookup)
+    _write(lookup, "part.csv", "1,2\n2,3\n3,1\n3,1\n")
+    assert jobs.replicated_triangle_job(spark, input_dir, os.path.join(scratch, "rep"),
+                                        os.path.join(scratch, "lookup")).first()[0] == 5
+    exported = jobs.filtered_export_job(spark, input_dir, os.path.join(scratch, "export"))
+    assert sorted(map(tuple, exported.collect())) == [(1, 2), (1, 2), (2, 3), (3, 1)]

@@ -21,6 +21,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,13 +48,25 @@ def _report(spark: SparkSession, counter: DataFrame, output: str | None) -> Data
     return result
 
 
+def _marker(folder: str) -> str:
+    return f"{folder.rstrip('/')}.complete"
+
+
+def _mark_committed(spark: SparkSession, folder: str) -> None:
+    """Record that ``folder`` was written completely: a one-line table beside it.
+
+    Written only after the folder's own write has committed, so its presence proves the
+    folder is whole.
+    """
+    spark.range(1).select(F.lit(folder).alias("completed")).write.mode("errorifexists").csv(_marker(folder))
+
+
 def _require_committed(spark: SparkSession, folder: str) -> None:
-    """Fail unless ``folder`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(_join(folder, "_SUCCESS"))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(marker):
-        raise FileNotFoundError(f"stored paths are missing or incomplete: {folder}")
+    """Fail unless the path stage finished writing ``folder``."""
+    try:
+        spark.read.schema("completed string").csv(_marker(folder)).limit(1).collect()
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"stored paths are missing or incomplete: {folder}") from missing
 
 
 def close_stored_paths(spark: SparkSession, paths_folder: str, edges: DataFrame) -> DataFrame:
@@ -84,7 +97,9 @@ def path_stage(spark: SparkSession, input_dir: str, output_dir: str,
     ``_SUCCESS`` marker, which the closing stage requires.
     """
     edges = filter_max_id(read_edges(spark, _join(input_dir, "edges.csv")), max_id)
-    write_paths(two_hop_paths(edges), _join(output_dir, "Temp"))
+    temp = _join(output_dir, "Temp")
+    write_paths(two_hop_paths(edges), temp)
+    _mark_committed(spark, temp)
     return edges
 
 

@@ -11,6 +11,7 @@ Blank lines are skipped; quoted ids, leading zeros and a plus sign read as numbe
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,22 +41,18 @@ def _reader(spark: SparkSession, schema: str, recursive: bool):
 
 
 def _require_files(spark: SparkSession, path: str) -> None:
-    """Fail when a root holds no data file at any depth.
+    """Fail when ``path`` does not exist or holds no data file at any depth.
 
-    Uses the Hadoop file system of the path (so it works for any scheme) and stops at the
-    first file found; hidden files (``_``, ``.``) are ignored as Spark ignores them.
+    Lists the files with the binary-file source, selecting only their paths (no content
+    is read) and stopping at the first one. Hidden files (``_``, ``.``) do not count,
+    as Spark's readers skip them.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        raise FileNotFoundError(f"edge location does not exist: {path}")
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith("_") and not name.startswith("."):
-            return
-    raise FileNotFoundError(f"edge location holds no file: {path}")
+    try:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"edge location does not exist: {path}") from missing
+    if listing.select("path").limit(1).count() == 0:
+        raise FileNotFoundError(f"edge location holds no file: {path}")
 
 
 def read_edges(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
