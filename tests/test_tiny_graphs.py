@@ -20,3 +20,15 @@ def test_tiny_graph_counts(spark, name):
     assert count_closed_walks(edges).first()["n_closed"] == t2
     assert count_closed_walks(edges, max_bytes=0).first()["n_closed"] == t2
     assert count_triangles(edges).first()["n_triangles"] == t3
+
+
+def test_heavily_copied_edge_is_listed_in_full_across_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from wedgeworks.operators.filters import expand_copies
+
+    weighted = spark.createDataFrame([(1, 2, 3, 25), (4, 5, 6, 1), (7, 8, 9, 0)], "src long, mid long, dst long, w long")
+    rows = expand_copies(weighted, max_weight=25, chunk=4)
+    assert rows.count() == 26
+    assert rows.where(F.col("src") == 1).select(F.spark_partition_id()).distinct().count() > 1
+    assert expand_copies(weighted, max_weight=25, chunk=100).count() == 26

@@ -38,11 +38,38 @@ def simple_edges(edges: DataFrame, max_id: int | None = None) -> DataFrame:
     )
 
 
-def expand_copies(df: DataFrame, weight: str = "w") -> DataFrame:
+# Copies one task expands from one weighted row before the row is split across tasks.
+COPIES_PER_TASK = 1_000_000
+
+
+def max_copies(weighted: DataFrame, weight: str = "w") -> int:
+    """The largest weight in ``weighted`` (0 when empty): one aggregate, read back as a number."""
+    value = weighted.agg(F.max(weight)).first()[0]
+    return int(value or 0)
+
+
+def expand_copies(df: DataFrame, weight: str = "w", max_weight: int | None = None,
+                  chunk: int = COPIES_PER_TASK) -> DataFrame:
     """Turn a weighted row back into ``weight`` identical rows, dropping the weight.
 
     Used last, after every join has run on weighted rows, by the listing operators whose
-    result must repeat copies. The expansion is a narrow generator: no shuffle.
+    result must repeat copies. When ``max_weight`` (an upper bound of the weights) is at
+    most ``chunk``, the expansion is a narrow generator with no shuffle. Otherwise each row
+    is first cut into pieces of at most ``chunk`` copies, the pieces are spread over tasks
+    by a hash of the row and piece number, and each task expands its pieces, so one
+    heavily copied row never lands on a single task.
     """
     keep = [c for c in df.columns if c != weight]
-    return df.select(*keep, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(weight))).alias("_copy")).drop("_copy")
+    one = F.lit(1).cast("bigint")
+    df = df.where(F.col(weight) > 0)
+    if max_weight is not None and max_weight <= chunk:
+        return df.select(*keep, F.explode(F.sequence(one, F.col(weight))).alias("_copy")).drop("_copy")
+    size = F.lit(chunk).cast("bigint")
+    pieces = df.select(
+        *keep, F.col(weight), F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(weight) / size) - 1)).alias("_piece"))
+    pieces = pieces.select(*keep, "_piece", F.least(size, F.col(weight) - F.col("_piece") * size).alias("_n"))
+    # An explicit partition count: the pieces are tiny rows whose output is huge, so
+    # adaptive execution must not coalesce them back into a few tasks.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.repartition(tasks, *[F.col(c) for c in keep], F.col("_piece"))
+    return spread.select(*keep, F.explode(F.sequence(one, F.col("_n"))).alias("_copy")).drop("_copy")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgeworks.operators.filters import expand_copies, weighted_edges
+from wedgeworks.operators.filters import expand_copies, max_copies, weighted_edges
 from wedgeworks.operators.skew import DEFAULT_BROADCAST_BYTES, fits_broadcast, split_skewed_join
 
 # In-memory width of a replicated (src, dst, w) row in a hashed relation, with overhead.
@@ -63,7 +63,9 @@ def two_hop_walks(edges: DataFrame, lookup: DataFrame | None = None, strategy: s
     """
     lookup = edges if lookup is None else lookup
     replicate = replicable(lookup, strategy, max_bytes)
-    return expand_copies(weighted_walks(weighted_edges(edges), weighted_edges(lookup), replicate))
+    probe_w, lookup_w = weighted_edges(edges), weighted_edges(lookup)
+    bound = max_copies(probe_w) * max_copies(lookup_w)
+    return expand_copies(weighted_walks(probe_w, lookup_w, replicate), max_weight=bound)
 
 
 def weighted_paths(edges: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def weighted_paths(edges: DataFrame) -> DataFrame:
 
 def two_hop_paths(edges: DataFrame) -> DataFrame:
     """Two-hop paths: walks whose start and end differ, copies multiplying."""
-    return expand_copies(weighted_paths(edges))
+    return expand_copies(weighted_paths(edges), max_weight=max_copies(weighted_edges(edges)) ** 2)
 
 
 def close_weighted(paths_w: DataFrame, edges_w: DataFrame) -> DataFrame:
@@ -86,14 +88,16 @@ def close_weighted(paths_w: DataFrame, edges_w: DataFrame) -> DataFrame:
 
 def closed_paths(edges: DataFrame) -> DataFrame:
     """Paths closed by an edge back to their start, once per copy of that edge."""
-    return expand_copies(close_weighted(weighted_paths(edges), weighted_edges(edges)))
+    return expand_copies(close_weighted(weighted_paths(edges), weighted_edges(edges)),
+                         max_weight=max_copies(weighted_edges(edges)) ** 3)
 
 
 def close_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Close listed paths ``(src, mid, dst)`` with ``edges``: each path once per copy of
     its closing edge ``dst -> src``; paths without one are dropped."""
     paths_w = paths.select("src", "mid", "dst", F.lit(1).cast("bigint").alias("w"))
-    return expand_copies(close_weighted(paths_w, weighted_edges(edges)))
+    edges_w = weighted_edges(edges)
+    return expand_copies(close_weighted(paths_w, edges_w), max_weight=max_copies(edges_w))
 
 
 def closing_pairs(lookup: DataFrame, replicate: bool) -> DataFrame:

@@ -108,7 +108,8 @@ CLOSED_PATHS_SQL = _BOUNDED + "SELECT src, mid, dst FROM closed_paths"
 def closed_walks_semi(spark: SparkSession, folder: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Walks whose closing edge exists, each kept once however many copies it has."""
     edges = _bounded(spark, folder, max_id)
-    return walks.expand_copies(walks.closed_walks_weighted(edges, edges, strategy="broadcast"))
+    bound = filters.max_copies(filters.weighted_edges(edges)) ** 2
+    return walks.expand_copies(walks.closed_walks_weighted(edges, edges, strategy="broadcast"), max_weight=bound)
 
 
 CLOSED_WALKS_SQL = _BOUNDED + "SELECT src, mid, dst FROM closed_walks"
