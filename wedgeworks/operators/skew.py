@@ -96,7 +96,10 @@ def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
             .select(*side.columns, F.explode(buckets).alias(name))
         )
 
-    lb = bucketed(left, left_key, F.col("_split_left"), "_lb")
-    rb = bucketed(right, right_key, ~F.col("_split_left"), "_rb")
+    # Explicit partition counts: a heavy key's buckets may be small on input but large on
+    # output, and adaptive execution must not coalesce them back into one task. The join
+    # reuses this partitioning, so it adds no shuffle.
+    lb = bucketed(left, left_key, F.col("_split_left"), "_lb").repartition(parts, left_key, "_lb")
+    rb = bucketed(right, right_key, ~F.col("_split_left"), "_rb").repartition(parts, right_key, "_rb")
     joined = lb.join(rb, (lb[left_key] == rb[right_key]) & (lb["_lb"] == rb["_rb"]))
     return joined.drop("_lb", "_rb")
