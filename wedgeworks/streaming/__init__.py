@@ -2,7 +2,12 @@
 
 from wedgeworks.streaming.files import edge_file_lines
 from wedgeworks.streaming.ingest import ingested_edges, quarantined_lines, start_edge_file_ingest
-from wedgeworks.streaming.triangles import current_triangle_count, new_triangles, start_stream_triangle_count
+from wedgeworks.streaming.triangles import (
+    current_triangle_count,
+    new_triangles,
+    start_stream_triangle_count,
+    triangle_count_history,
+)
 
 __all__ = [
     "edge_file_lines",
@@ -12,4 +17,5 @@ __all__ = [
     "current_triangle_count",
     "new_triangles",
     "start_stream_triangle_count",
+    "triangle_count_history",
 ]
