@@ -90,12 +90,12 @@ def weighted_triangles(edges: DataFrame) -> DataFrame:
     return closed.select("x", "y", "z", "n_xy", "n_yx", "n_yz", "n_zy", "n_xz", "n_zx")
 
 
-def forward_cycle(t: DataFrame | None = None) -> Column:
+def forward_cycle() -> Column:
     """True when the directed cycle ``x -> y -> z -> x`` exists."""
     return (F.col("n_xy") > 0) & (F.col("n_yz") > 0) & (F.col("n_zx") > 0)
 
 
-def backward_cycle(t: DataFrame | None = None) -> Column:
+def backward_cycle() -> Column:
     """True when the directed cycle ``x -> z -> y -> x`` exists."""
     return (F.col("n_xz") > 0) & (F.col("n_zy") > 0) & (F.col("n_yx") > 0)
 

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wedgeworks.operators.skew import DEFAULT_BROADCAST_BYTES
 from wedgeworks.operators.walks import closed_walks_weighted, replicable, weighted_paths
 from wedgeworks.operators.filters import weighted_edges
+from wedgeworks.operators.neighbors import vertex_degrees
 from wedgeworks.operators.wedges import backward_cycle, forward_cycle, undirected_pairs, weighted_triangles
 
 
@@ -39,19 +41,16 @@ def _loops(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_loop"))
 
 
-def _mutual_with_loops(edges: DataFrame) -> DataFrame:
-    """Mutual pairs ``(lo, hi, p, q, l_lo, l_hi)``: copies each way and loops at each end."""
-    loops = _loops(edges)
+def _looped_mutual_ends(edges: DataFrame) -> DataFrame:
+    """``(p, q, n_loop)`` per (mutual pair, endpoint with loops).
+
+    ``p`` and ``q`` are the copies of the pair's two directions, ``n_loop`` the loops at
+    that endpoint. Only endpoints with loops can contribute to the loop terms, so the
+    pairs' endpoints are inner-joined with the (small) table of looped vertices.
+    """
     mutual = undirected_pairs(edges).where((F.col("n_fwd") > 0) & (F.col("n_bwd") > 0))
-    return (
-        mutual.join(loops.select(F.col("v").alias("lo"), F.col("n_loop").alias("l_lo")), "lo", "left")
-        .join(loops.select(F.col("v").alias("hi"), F.col("n_loop").alias("l_hi")), "hi", "left")
-        .select(
-            "lo", "hi", F.col("n_fwd").alias("p"), F.col("n_bwd").alias("q"),
-            F.coalesce("l_lo", F.lit(0).cast("bigint")).alias("l_lo"),
-            F.coalesce("l_hi", F.lit(0).cast("bigint")).alias("l_hi"),
-        )
-    )
+    ends = mutual.select(F.explode(F.array("lo", "hi")).alias("v"), F.col("n_fwd").alias("p"), F.col("n_bwd").alias("q"))
+    return ends.join(_loops(edges), "v").select("p", "q", "n_loop")
 
 
 def count_closed_paths(edges: DataFrame) -> DataFrame:
@@ -60,23 +59,23 @@ def count_closed_paths(edges: DataFrame) -> DataFrame:
     Triples over three distinct ids: each directed cycle over an undirected triangle is
     met in three rotations, so it adds ``3 * product of its copy counts``. Triples with
     ``b = a`` or ``b = c`` (a loop at one end of a mutual pair ``u <-> v``) add
-    ``2 * m(u,v) * m(v,u) * (loops(u) + loops(v))``. 64-bit arithmetic; overflow fails.
+    ``2 * m(u,v) * m(v,u) * (loops(u) + loops(v))``, summed per looped endpoint. 64-bit arithmetic; overflow fails.
     """
     tri = weighted_triangles(edges).select(
         (F.lit(3) * (F.col("n_xy") * F.col("n_yz") * F.col("n_zx")
                      + F.col("n_xz") * F.col("n_zy") * F.col("n_yx"))).alias("_part"))
-    pairs = _mutual_with_loops(edges).select(
-        (F.lit(2) * F.col("p") * F.col("q") * (F.col("l_lo") + F.col("l_hi"))).alias("_part"))
-    return _total([tri, pairs], "n_closed")
+    ends = _looped_mutual_ends(edges).select(
+        (F.lit(2) * F.col("p") * F.col("q") * F.col("n_loop")).alias("_part"))
+    return _total([tri, ends], "n_closed")
 
 
 def _same_graph_closed_walks(edges: DataFrame) -> DataFrame:
     """Replicated counter when probe and lookup are the same edges, without walks.
 
     A directed cycle whose three edges exist with copy counts ``(r, s, t)`` adds
-    ``rs + st + tr`` (each rotation counts its two walk edges and tests the closing one). A mutual pair with ``p, q``
-    copies and loops ``l_lo, l_hi`` adds ``pq([l_lo > 0] + [l_hi > 0]) + (l_lo + l_hi)(p + q)``;
-    a loop alone adds ``loops^2``.
+    ``rs + st + tr`` (each rotation counts its two walk edges and tests the closing one).
+    A mutual pair with ``p, q`` copies adds ``pq + l(p + q)`` for each endpoint with
+    ``l > 0`` loops; a loop alone adds ``loops^2``.
     """
     def rotations(a: Column, b: Column, c: Column) -> Column:
         exists = ((a > 0) & (b > 0) & (c > 0)).cast("bigint")
@@ -85,11 +84,10 @@ def _same_graph_closed_walks(edges: DataFrame) -> DataFrame:
     tri = weighted_triangles(edges).select(
         (rotations(F.col("n_xy"), F.col("n_yz"), F.col("n_zx"))
          + rotations(F.col("n_xz"), F.col("n_zy"), F.col("n_yx"))).alias("_part"))
-    p, q, l_lo, l_hi = F.col("p"), F.col("q"), F.col("l_lo"), F.col("l_hi")
-    pairs = _mutual_with_loops(edges).select(
-        (p * q * ((l_lo > 0).cast("bigint") + (l_hi > 0).cast("bigint")) + (l_lo + l_hi) * (p + q)).alias("_part"))
+    p, q, n_loop = F.col("p"), F.col("q"), F.col("n_loop")
+    ends = _looped_mutual_ends(edges).select((p * q + n_loop * (p + q)).alias("_part"))
     loops = _loops(edges).select((F.col("n_loop") * F.col("n_loop")).alias("_part"))
-    return _total([tri, pairs, loops], "n_closed")
+    return _total([tri, ends, loops], "n_closed")
 
 
 def count_closed_walks(edges: DataFrame, lookup: DataFrame | None = None,
@@ -140,8 +138,6 @@ def _round_trips_per_vertex(edges: DataFrame) -> DataFrame:
 
 def path_load_per_vertex(edges: DataFrame) -> DataFrame:
     """Per middle vertex: degrees, walks ``in * out`` and paths (walks minus round trips)."""
-    from wedgeworks.operators.neighbors import vertex_degrees
-
     load = vertex_degrees(edges).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0))
     return (
         load.join(_round_trips_per_vertex(edges), "vertex", "left")
@@ -159,8 +155,6 @@ def top_path_hubs(edges: DataFrame, k: int = 20) -> DataFrame:
     ``orderBy().limit()`` becomes a per-task top-k merged at the end, so only ``k`` rows
     per task move; ranks are numbered on those ``k`` rows.
     """
-    from pyspark.sql.window import Window
-
     load = path_load_per_vertex(edges)
     total = load.agg(F.sum(F.col("n_walks").cast("double"))).scalar()
     top = load.orderBy(F.col("n_walks").desc(), F.col("vertex").asc()).limit(k)
@@ -186,8 +180,6 @@ def graph_size_stats(edges: DataFrame) -> DataFrame:
     walks over distinct edges (never over copies). Each figure is a scalar subquery, so
     the row is one lazy plan.
     """
-    from wedgeworks.operators.neighbors import vertex_degrees
-
     spark = edges.sparkSession
     degrees = vertex_degrees(edges)
     n_edges = edges.agg(F.count(F.lit(1))).scalar()
