@@ -54,9 +54,9 @@ def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
     broadcast. For a heavy key the side with more rows is split into ``s`` buckets by a
     hash of the row, the other side is copied ``s`` times, and the join runs on
     ``(key, bucket)``; light keys keep bucket 0. ``s = ceil(load / (total / P))``, at most
-    the larger side's rows and ``max_split``. The heavy-key table is computed once (the
-    total is a scalar subquery inside that job) and stored in the shared checkpoint
-    folder; when it is empty the result is the plain shuffle join.
+    the larger side's rows and ``max_split``. The heavy-key table is computed once from
+    the per-key counts and stored in the shared checkpoint folder; when it is empty the
+    result is the plain shuffle join.
     """
     parts = shuffle_partitions(left)
     cap = max_split if max_split is not None else parts
@@ -68,18 +68,23 @@ def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
         .where((F.col("_nl") > 0) & (F.col("_nr") > 0))
         .withColumn("_load", F.col("_nl") * F.col("_nr") + F.col("_nl") + F.col("_nr"))
     )
-    total = stats.agg(F.sum(F.col("_load").cast("double"))).scalar()
-    share = F.col("_load").cast("double") * F.lit(float(parts)) / total
-    # At most P rows: computed once, stored in the shared checkpoint folder and reused
-    # by both sides, so the statistics are not recomputed per side.
-    heavy = stats.select(
-        "_hk", share.alias("_share"), F.greatest("_nl", "_nr").alias("_most"),
-        (F.col("_nl") >= F.col("_nr")).alias("_split_left"),
-    ).where(F.col("_share") > 1.0).select(
-        "_hk",
-        F.least(F.ceil("_share"), F.col("_most"), F.lit(cap)).cast("int").alias("_s"),
-        "_split_left",
-    ).checkpoint()
+    # The per-key table (one row per key, far smaller than the inputs) is kept for the two
+    # short jobs below and released; a lost executor recomputes its part from lineage.
+    stats = stats.persist()
+    try:
+        total = float(stats.agg(F.sum(F.col("_load").cast("double"))).first()[0] or 0.0)
+        share = F.col("_load").cast("double") * F.lit(float(parts) / max(total, 1.0))
+        # At most P rows: stored in the shared checkpoint folder and reused by both sides.
+        heavy = stats.select(
+            "_hk", share.alias("_share"), F.greatest("_nl", "_nr").alias("_most"),
+            (F.col("_nl") >= F.col("_nr")).alias("_split_left"),
+        ).where(F.col("_share") > 1.0).select(
+            "_hk",
+            F.least(F.ceil("_share"), F.col("_most"), F.lit(cap)).cast("int").alias("_s"),
+            "_split_left",
+        ).checkpoint()
+    finally:
+        stats.unpersist()
     if heavy.isEmpty():
         return left.join(right, left[left_key] == right[right_key])
     hb = F.broadcast(heavy)
