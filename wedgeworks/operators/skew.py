@@ -53,13 +53,14 @@ def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
     than P keys can exceed it, so the heavy-key table has a proven bound of P rows and is
     broadcast. For a heavy key the side with more rows is split into ``s`` buckets by a
     hash of the row, the other side is copied ``s`` times, and the join runs on
-    ``(key, bucket)``; light keys keep bucket 0. ``s = ceil(load / (total / P))``, at most
-    the larger side's rows and ``max_split``. The heavy-key table is computed once from
+    ``(key, bucket)``; light keys keep bucket 0. Each bucket carries at most half a fair
+    share, ``s = ceil(2 * load / (total / P))``, so hash collisions of buckets on tasks
+    stay mild; ``s`` is at most the larger side's rows and ``max_split`` (default 4P). The heavy-key table is computed once from
     the per-key counts and stored in the shared checkpoint folder; when it is empty the
     result is the plain shuffle join.
     """
     parts = shuffle_partitions(left)
-    cap = max_split if max_split is not None else parts
+    cap = max_split if max_split is not None else 4 * parts
     one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     keys = left.select(F.col(left_key).alias("_hk"), one.alias("_l"), zero.alias("_r")).unionByName(
         right.select(F.col(right_key).alias("_hk"), zero.alias("_l"), one.alias("_r")))
@@ -80,7 +81,7 @@ def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
             (F.col("_nl") >= F.col("_nr")).alias("_split_left"),
         ).where(F.col("_share") > 1.0).select(
             "_hk",
-            F.least(F.ceil("_share"), F.col("_most"), F.lit(cap)).cast("int").alias("_s"),
+            F.least(F.ceil(F.col("_share") * 2), F.col("_most"), F.lit(cap)).cast("int").alias("_s"),
             "_split_left",
         ).checkpoint()
     finally:
