@@ -55,9 +55,11 @@ def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
     hash of the row, the other side is copied ``s`` times, and the join runs on
     ``(key, bucket)``; light keys keep bucket 0. Each bucket carries at most half a fair
     share, ``s = ceil(2 * load / (total / P))``, so hash collisions of buckets on tasks
-    stay mild; ``s`` is at most the larger side's rows and ``max_split`` (default 4P). The heavy-key table is computed once from
-    the per-key counts and stored in the shared checkpoint folder; when it is empty the
-    result is the plain shuffle join.
+    stay mild; ``s`` is at most the larger side's rows and ``max_split`` (default 4P).
+    Rows are hashed whole, so inputs should hold distinct rows (copy-weighted edges do).
+
+    The heavy-key table is computed once from the per-key counts and stored in the shared
+    checkpoint folder; when it is empty the result is the plain shuffle join.
     """
     parts = shuffle_partitions(left)
     cap = max_split if max_split is not None else 4 * parts
