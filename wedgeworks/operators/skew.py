@@ -49,9 +49,9 @@ def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
 
     Column names of the two sides must not overlap. For each key, ``nl`` and ``nr`` rows
     meet in ``nl * nr`` output rows; its load is ``nl * nr + nl + nr``. A key is heavy when
-    its load exceeds a task's fair share ``total / P`` (P = shuffle partitions). Fewer
-    than P keys can exceed it, so the heavy-key table has a proven bound of P rows and is
-    broadcast. For a heavy key the side with more rows is split into ``s`` buckets by a
+    its load exceeds half a task's fair share ``total / P`` (P = shuffle partitions).
+    Fewer than 2P keys can exceed it, so the heavy-key table has a proven bound of 2P rows
+    and is broadcast. For a heavy key the side with more rows is split into ``s`` buckets by a
     hash of the row, the other side is copied ``s`` times, and the join runs on
     ``(key, bucket)``; light keys keep bucket 0. Each bucket carries at most half a fair
     share, ``s = ceil(2 * load / (total / P))``, so hash collisions of buckets on tasks
@@ -77,11 +77,11 @@ def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
     try:
         total = float(stats.agg(F.sum(F.col("_load").cast("double"))).first()[0] or 0.0)
         share = F.col("_load").cast("double") * F.lit(float(parts) / max(total, 1.0))
-        # At most P rows: stored in the shared checkpoint folder and reused by both sides.
+        # Fewer than 2P rows: stored in the shared checkpoint folder, reused by both sides.
         heavy = stats.select(
             "_hk", share.alias("_share"), F.greatest("_nl", "_nr").alias("_most"),
             (F.col("_nl") >= F.col("_nr")).alias("_split_left"),
-        ).where(F.col("_share") > 1.0).select(
+        ).where(F.col("_share") > 0.5).select(
             "_hk",
             F.least(F.ceil(F.col("_share") * 2), F.col("_most"), F.lit(cap)).cast("int").alias("_s"),
             "_split_left",
