@@ -523,3 +523,18 @@ SELECT file, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE body = '')::BIG
   count(*) FILTER (WHERE body <> '' AND reason IS NULL)::BIGINT AS n_valid,
   count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS n_rejected, max(modified_at) AS modified_at
 FROM c GROUP BY file"""
+
+
+def late_edge_files(spark: SparkSession, folder: str, late_after_days: int = 2) -> DataFrame:
+    """Per edge file: the date in its path, when it landed, and whether it landed late."""
+    return lines_plans.file_arrivals(tables.edge_lines(spark, folder), late_after_days)
+
+
+LATE_EDGE_FILES_SQL = r"""
+WITH f AS (SELECT file, max(modified_at) AS modified_at FROM edge_lines GROUP BY file),
+d AS (SELECT *, TRY_CAST(regexp_extract(file, '([0-9]{4})[-/]?([0-9]{2})[-/]?([0-9]{2})', 1) || '-' ||
+                         regexp_extract(file, '([0-9]{4})[-/]?([0-9]{2})[-/]?([0-9]{2})', 2) || '-' ||
+                         regexp_extract(file, '([0-9]{4})[-/]?([0-9]{2})[-/]?([0-9]{2})', 3) AS DATE) AS file_date FROM f)
+SELECT file, file_date, modified_at, date_diff('day', file_date, modified_at::DATE)::BIGINT AS days_after,
+  date_diff('day', file_date, modified_at::DATE) >= 2 AS late
+FROM d"""
