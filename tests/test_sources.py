@@ -114,3 +114,13 @@ def test_reduce_side_job_and_restart(spark, scratch, capsys):
                                         os.path.join(scratch, "lookup")).first()[0] == 5
     exported = jobs.filtered_export_job(spark, input_dir, os.path.join(scratch, "export"))
     assert sorted(map(tuple, exported.collect())) == [(1, 2), (1, 2), (2, 3), (3, 1)]
+
+
+def test_command_line_runner(spark, data_dir, scratch, capsys):
+    from wedgeworks.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "triangle_count:" in capsys.readouterr().out
+    out = os.path.join(scratch, "tri")
+    assert main(["triangle_count", os.path.join(data_dir, "sf0.001"), out, "--max-id", "50000"]) == 0
+    assert spark.read.parquet(out).columns == ["n_triangles"]
