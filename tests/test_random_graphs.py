@@ -79,3 +79,15 @@ def test_triangle_count_by_bound_is_monotone(spark):
     got = [(r.max_id, r.n_triangles) for r in sorted(rows)]
     expected = [(b, len(brute.triangles([(s, d) for s, d in pairs if s <= b and d <= b]))) for b in (3, 10, 20)]
     assert got == expected
+
+
+def test_counter_bounds_and_listed_paths(spark):
+    pairs = random_graph(12, n_ids=30, n_edges=200)
+    edges = make_edges(spark, pairs)
+    bounded = [(s, d) for s, d in pairs if s <= 15 and d <= 15]
+    t1, t2 = brute.counters(bounded)
+    assert counters.count_closed_paths(edges, max_id=15).first()[0] == t1
+    assert counters.count_closed_walks(edges, max_id=15).first()[0] == t2
+    assert counters.count_triangles(edges, max_id=15).first()[0] == len(brute.triangles(bounded))
+    from_listing = counters.closing_pair_counts(edges, paths=two_hop_paths(edges))
+    assert sorted(map(tuple, from_listing.collect())) == sorted(map(tuple, counters.closing_pair_counts(edges).collect()))

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from wedgeworks.operators.skew import DEFAULT_BROADCAST_BYTES
 from wedgeworks.operators.walks import closed_walks_weighted, replicable, weighted_paths
-from wedgeworks.operators.filters import weighted_edges
+from wedgeworks.operators.filters import filter_max_id, weighted_edges
 from wedgeworks.operators.neighbors import vertex_degrees
 from wedgeworks.operators.wedges import backward_cycle, forward_cycle, undirected_pairs, weighted_triangles
 
@@ -53,14 +53,15 @@ def _looped_mutual_ends(edges: DataFrame) -> DataFrame:
     return ends.join(_loops(edges), "v").select("p", "q", "n_loop")
 
 
-def count_closed_paths(edges: DataFrame) -> DataFrame:
-    """Reduce-side counter: one row ``n_closed``.
+def count_closed_paths(edges: DataFrame, max_id: int | None = None) -> DataFrame:
+    """Reduce-side counter: one row ``n_closed`` (edges first bounded by ``max_id`` if given).
 
     Triples over three distinct ids: each directed cycle over an undirected triangle is
     met in three rotations, so it adds ``3 * product of its copy counts``. Triples with
     ``b = a`` or ``b = c`` (a loop at one end of a mutual pair ``u <-> v``) add
     ``2 * m(u,v) * m(v,u) * (loops(u) + loops(v))``, summed per looped endpoint. 64-bit arithmetic; overflow fails.
     """
+    edges = filter_max_id(edges, max_id)
     tri = weighted_triangles(edges).select(
         (F.lit(3) * (F.col("n_xy") * F.col("n_yz") * F.col("n_zx")
                      + F.col("n_xz") * F.col("n_zy") * F.col("n_yx"))).alias("_part"))
@@ -90,9 +91,9 @@ def _same_graph_closed_walks(edges: DataFrame) -> DataFrame:
     return _total([tri, ends, loops], "n_closed")
 
 
-def count_closed_walks(edges: DataFrame, lookup: DataFrame | None = None,
+def count_closed_walks(edges: DataFrame, lookup: DataFrame | None = None, max_id: int | None = None,
                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Replicated counter: one row ``n_closed``.
+    """Replicated counter: one row ``n_closed`` (both sides bounded by ``max_id`` if given).
 
     When the lookup edges fit the broadcast budget (checked by counting them), every task
     probes a replicated copy: walks and closing tests run without a shuffle and only the
@@ -100,27 +101,33 @@ def count_closed_walks(edges: DataFrame, lookup: DataFrame | None = None,
     triangle plan and a separate lookup takes the skew-aware shuffle joins.
     """
     same = lookup is None
-    lookup = edges if same else lookup
+    edges = filter_max_id(edges, max_id)
+    lookup = edges if same else filter_max_id(lookup, max_id)
     if not replicable(lookup, "broadcast", max_bytes) and same:
         return _same_graph_closed_walks(edges)
     closed = closed_walks_weighted(edges, lookup, strategy="broadcast", max_bytes=max_bytes)
     return closed.agg(F.coalesce(F.sum("w"), F.lit(0).cast("bigint")).alias("n_closed"))
 
 
-def count_triangles(edges: DataFrame) -> DataFrame:
+def count_triangles(edges: DataFrame, max_id: int | None = None) -> DataFrame:
     """Directed triangles of the simple graph (loops and copies ignored): ``n_triangles``."""
-    tri = weighted_triangles(edges).select(
+    tri = weighted_triangles(filter_max_id(edges, max_id)).select(
         (forward_cycle().cast("bigint") + backward_cycle().cast("bigint")).alias("_part"))
     return _total([tri], "n_triangles")
 
 
-def closing_pair_counts(edges: DataFrame) -> DataFrame:
+def closing_pair_counts(edges: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Per endpoint pair ``(src=a, dst=c)``: paths from a to c, copies of ``c -> a``, product.
 
-    Paths are aggregated per pair before the closing join (partial aggregation on the
-    map side), so the join meets one row per pair on each side.
+    ``paths`` are listed paths ``(src, mid, dst)``, e.g. read back from path files; by
+    default they are the two-hop paths of ``edges``, built from copy weights without
+    listing them. Paths are aggregated per pair before the closing join (partial
+    aggregation on the map side), so the join meets one row per pair on each side.
     """
-    n_paths = weighted_paths(edges).groupBy("src", "dst").agg(F.sum("w").alias("n_paths"))
+    if paths is None:
+        n_paths = weighted_paths(edges).groupBy("src", "dst").agg(F.sum("w").alias("n_paths"))
+    else:
+        n_paths = paths.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths"))
     closing = weighted_edges(edges).select(
         F.col("src").alias("_csrc"), F.col("dst").alias("_cdst"), F.col("w").alias("n_edges"))
     joined = n_paths.join(closing, (n_paths["dst"] == closing["_csrc"]) & (n_paths["src"] == closing["_cdst"]))
