@@ -91,3 +91,23 @@ def test_counter_bounds_and_listed_paths(spark):
     assert counters.count_triangles(edges, max_id=15).first()[0] == len(brute.triangles(bounded))
     from_listing = counters.closing_pair_counts(edges, paths=two_hop_paths(edges))
     assert sorted(map(tuple, from_listing.collect())) == sorted(map(tuple, counters.closing_pair_counts(edges).collect()))
+
+
+def test_walks_with_a_separate_lookup(spark):
+    from collections import Counter as Bag
+
+    from wedgeworks.operators.walks import closed_walks
+
+    probe_pairs = random_graph(21, n_ids=12, n_edges=40)
+    lookup_pairs = random_graph(22, n_ids=12, n_edges=60)
+    probe, lookup = make_edges(spark, probe_pairs), make_edges(spark, lookup_pairs)
+    expected = Bag((a, b, d) for a, b in probe_pairs for c, d in lookup_pairs if b == c)
+    for strategy in ("broadcast", "shuffle"):
+        walks = two_hop_walks(probe, lookup, strategy=strategy)
+        assert bag(walks) == expected
+        closing = set(lookup_pairs)
+        assert bag(closed_walks(walks, lookup, strategy=strategy)) == Bag(
+            {w: n for w, n in expected.items() if (w[2], w[0]) in closing})
+    n_closed = sum(n for w, n in expected.items() if (w[2], w[0]) in set(lookup_pairs))
+    assert counters.count_closed_walks(probe, lookup).first()[0] == n_closed
+    assert counters.count_closed_walks(probe, lookup, max_bytes=0).first()[0] == n_closed
