@@ -32,3 +32,15 @@ def test_heavily_copied_edge_is_listed_in_full_across_tasks(spark):
     assert rows.count() == 26
     assert rows.where(F.col("src") == 1).select(F.spark_partition_id()).distinct().count() > 1
     assert expand_copies(weighted, max_weight=25, chunk=100).count() == 26
+
+
+def test_neighbour_lists_keep_copies_and_loops(spark):
+    from wedgeworks.operators import adjacency_lists, vertex_degrees, vertex_neighborhoods
+
+    edges = filter_max_id(make_edges(spark, [(1, 1), (1, 2), (1, 2), (3, 1), (60000, 1)]), 50000)
+    adjacency = {r.src: sorted(r.neighbors) for r in adjacency_lists(edges).collect()}
+    assert adjacency == {1: [1, 2, 2], 3: [1]}
+    hoods = {r.vertex: (sorted(r.in_neighbors), sorted(r.out_neighbors)) for r in vertex_neighborhoods(edges).collect()}
+    assert hoods == {1: ([1, 3], [1, 2, 2]), 2: ([1, 1], []), 3: ([], [1])}
+    degrees = {r.vertex: (r.in_degree, r.out_degree) for r in vertex_degrees(edges).collect()}
+    assert degrees == {1: (2, 3), 2: (2, 0), 3: (0, 1)}
