@@ -76,9 +76,16 @@ def weighted_triangles(edges: DataFrame) -> DataFrame:
 
     Columns ``x, y, z`` (rank order) and ``n_xy, n_yx, n_yz, n_zy, n_xz, n_zx``.
     """
-    # Used three times below: written once to the shared checkpoint folder, which also
-    # cuts the lineage so a lost executor does not recompute the orientation.
-    oriented = oriented_pairs(undirected_pairs(edges)).checkpoint()
+    # The pairs feed both the degrees and the oriented join; kept while the orientation is
+    # written so the edge list is scanned once (the two uses prune columns differently,
+    # so Spark would not share their shuffle on its own).
+    pairs = undirected_pairs(edges).persist()
+    try:
+        # Used three times below: written once to the shared checkpoint folder, which also
+        # cuts the lineage so a lost executor does not recompute the orientation.
+        oriented = oriented_pairs(pairs).checkpoint()
+    finally:
+        pairs.unpersist()
     first = oriented.select(
         F.col("u").alias("x"), F.col("v").alias("y"), F.col("n_uv").alias("n_xy"), F.col("n_vu").alias("n_yx"))
     second = oriented.select(
