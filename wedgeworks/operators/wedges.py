@@ -24,21 +24,24 @@ from pyspark.sql import functions as F
 from wedgeworks.operators.skew import split_skewed_join
 
 
-def undirected_pairs(edges: DataFrame) -> DataFrame:
+def undirected_pairs(edges: DataFrame, keep_loops: bool = False) -> DataFrame:
     """``(lo, hi, n_fwd, n_bwd)``: copies of ``lo -> hi`` and of ``hi -> lo``; loops dropped.
 
-    One aggregation with partial aggregation before the shuffle, so copies collapse
-    on the map side.
+    With ``keep_loops=True`` a self-loop ``v -> v`` stays as the row ``(v, v)`` and an
+    ``n_loop`` column counts its copies, so one pass over the edges serves both the pair
+    and the loop terms of the raw counters. One aggregation with partial aggregation
+    before the shuffle, so copies collapse on the map side.
     """
     src, dst = F.col("src"), F.col("dst")
-    return (
-        edges.where(src != dst)
-        .groupBy(F.least(src, dst).alias("lo"), F.greatest(src, dst).alias("hi"))
-        .agg(
-            F.count(F.when(src < dst, 1)).alias("n_fwd"),
-            F.count(F.when(src > dst, 1)).alias("n_bwd"),
-        )
-    )
+    counts = [
+        F.count(F.when(src < dst, 1)).alias("n_fwd"),
+        F.count(F.when(src > dst, 1)).alias("n_bwd"),
+    ]
+    if keep_loops:
+        counts.append(F.count(F.when(src == dst, 1)).alias("n_loop"))
+    else:
+        edges = edges.where(src != dst)
+    return edges.groupBy(F.least(src, dst).alias("lo"), F.greatest(src, dst).alias("hi")).agg(*counts)
 
 
 def undirected_degrees(pairs: DataFrame) -> DataFrame:
@@ -71,15 +74,16 @@ def oriented_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def weighted_triangles(edges: DataFrame) -> DataFrame:
+def weighted_triangles(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Every undirected triangle once, with the copy counts of its six directed edges.
 
     Columns ``x, y, z`` (rank order) and ``n_xy, n_yx, n_yz, n_zy, n_xz, n_zx``.
+    ``pairs`` may pass a loop-free ``undirected_pairs`` result already at hand.
     """
     # The pairs feed both the degrees and the oriented join; kept while the orientation is
     # written so the edge list is scanned once (the two uses prune columns differently,
     # so Spark would not share their shuffle on its own).
-    pairs = undirected_pairs(edges).persist()
+    pairs = (undirected_pairs(edges) if pairs is None else pairs).persist()
     try:
         # Used three times below: written once to the shared checkpoint folder, which also
         # cuts the lineage so a lost executor does not recompute the orientation.

@@ -41,16 +41,45 @@ def _loops(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_loop"))
 
 
-def _looped_mutual_ends(edges: DataFrame) -> DataFrame:
+def _pair_table(edges: DataFrame) -> DataFrame:
+    """Pairs and loops from one pass over the edges (see ``undirected_pairs``)."""
+    return undirected_pairs(edges, keep_loops=True)
+
+
+def _split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Loop-free pairs and ``(v, n_loop)`` loops of a ``_pair_table`` result."""
+    pairs = table.where(F.col("lo") != F.col("hi")).select("lo", "hi", "n_fwd", "n_bwd")
+    loops = table.where((F.col("lo") == F.col("hi")) & (F.col("n_loop") > 0)).select(
+        F.col("lo").alias("v"), "n_loop")
+    return pairs, loops
+
+
+def _looped_mutual_ends(pairs: DataFrame, loops: DataFrame) -> DataFrame:
     """``(p, q, n_loop)`` per (mutual pair, endpoint with loops).
 
     ``p`` and ``q`` are the copies of the pair's two directions, ``n_loop`` the loops at
     that endpoint. Only endpoints with loops can contribute to the loop terms, so the
     pairs' endpoints are inner-joined with the (small) table of looped vertices.
     """
-    mutual = undirected_pairs(edges).where((F.col("n_fwd") > 0) & (F.col("n_bwd") > 0))
+    mutual = pairs.where((F.col("n_fwd") > 0) & (F.col("n_bwd") > 0))
     ends = mutual.select(F.explode(F.array("lo", "hi")).alias("v"), F.col("n_fwd").alias("p"), F.col("n_bwd").alias("q"))
-    return ends.join(_loops(edges), "v").select("p", "q", "n_loop")
+    return ends.join(loops, "v").select("p", "q", "n_loop")
+
+
+def _with_pair_table(edges: DataFrame, loop_parts, triangle_part) -> DataFrame:
+    """Sum the triangle part and the loop parts of a raw counter over one edge scan.
+
+    The pair table is kept while the orientation and the (one-row) loop total are
+    written, then released; the result is the sum of the two.
+    """
+    table = _pair_table(edges).persist()
+    try:
+        pairs, loops = _split(table)
+        loop_total = _total(loop_parts(pairs, loops), "_part").checkpoint()
+        tri = weighted_triangles(edges, pairs).select(triangle_part.alias("_part"))
+    finally:
+        table.unpersist()
+    return _total([tri, loop_total], "_sum")
 
 
 def count_closed_paths(edges: DataFrame, max_id: int | None = None) -> DataFrame:
@@ -59,15 +88,16 @@ def count_closed_paths(edges: DataFrame, max_id: int | None = None) -> DataFrame
     Triples over three distinct ids: each directed cycle over an undirected triangle is
     met in three rotations, so it adds ``3 * product of its copy counts``. Triples with
     ``b = a`` or ``b = c`` (a loop at one end of a mutual pair ``u <-> v``) add
-    ``2 * m(u,v) * m(v,u) * (loops(u) + loops(v))``, summed per looped endpoint. 64-bit arithmetic; overflow fails.
+    ``2 * m(u,v) * m(v,u) * (loops(u) + loops(v))``, summed per looped endpoint.
+    64-bit arithmetic; overflow fails.
     """
-    edges = filter_max_id(edges, max_id)
-    tri = weighted_triangles(edges).select(
-        (F.lit(3) * (F.col("n_xy") * F.col("n_yz") * F.col("n_zx")
-                     + F.col("n_xz") * F.col("n_zy") * F.col("n_yx"))).alias("_part"))
-    ends = _looped_mutual_ends(edges).select(
-        (F.lit(2) * F.col("p") * F.col("q") * F.col("n_loop")).alias("_part"))
-    return _total([tri, ends], "n_closed")
+    def loop_parts(pairs: DataFrame, loops: DataFrame) -> list[DataFrame]:
+        return [_looped_mutual_ends(pairs, loops).select(
+            (F.lit(2) * F.col("p") * F.col("q") * F.col("n_loop")).alias("_part"))]
+
+    cycles = F.lit(3) * (F.col("n_xy") * F.col("n_yz") * F.col("n_zx") + F.col("n_xz") * F.col("n_zy") * F.col("n_yx"))
+    total = _with_pair_table(filter_max_id(edges, max_id), loop_parts, cycles)
+    return total.select(F.col("_sum").alias("n_closed"))
 
 
 def _same_graph_closed_walks(edges: DataFrame) -> DataFrame:
@@ -82,13 +112,15 @@ def _same_graph_closed_walks(edges: DataFrame) -> DataFrame:
         exists = ((a > 0) & (b > 0) & (c > 0)).cast("bigint")
         return (a * b + b * c + c * a) * exists
 
-    tri = weighted_triangles(edges).select(
-        (rotations(F.col("n_xy"), F.col("n_yz"), F.col("n_zx"))
-         + rotations(F.col("n_xz"), F.col("n_zy"), F.col("n_yx"))).alias("_part"))
-    p, q, n_loop = F.col("p"), F.col("q"), F.col("n_loop")
-    ends = _looped_mutual_ends(edges).select((p * q + n_loop * (p + q)).alias("_part"))
-    loops = _loops(edges).select((F.col("n_loop") * F.col("n_loop")).alias("_part"))
-    return _total([tri, ends, loops], "n_closed")
+    def loop_parts(pairs: DataFrame, loops: DataFrame) -> list[DataFrame]:
+        p, q, n_loop = F.col("p"), F.col("q"), F.col("n_loop")
+        ends = _looped_mutual_ends(pairs, loops).select((p * q + n_loop * (p + q)).alias("_part"))
+        alone = loops.select((F.col("n_loop") * F.col("n_loop")).alias("_part"))
+        return [ends, alone]
+
+    cycles = (rotations(F.col("n_xy"), F.col("n_yz"), F.col("n_zx"))
+              + rotations(F.col("n_xz"), F.col("n_zy"), F.col("n_yx")))
+    return _with_pair_table(edges, loop_parts, cycles).select(F.col("_sum").alias("n_closed"))
 
 
 def count_closed_walks(edges: DataFrame, lookup: DataFrame | None = None, max_id: int | None = None,
