@@ -45,7 +45,9 @@ def test_no_cartesian_product_or_python_udf(spark, data_dir, name):
 def test_oversized_lookup_takes_the_shuffle_plan(spark):
     edges = make_edges(spark, [(1, 2), (2, 3), (3, 1), (1, 2)])
     plan = plan_of(count_closed_walks(edges, max_bytes=0))
-    assert "SortMergeJoin" in plan
+    # The replicated plan closes walks with a semi join; the fallback never lists walks.
+    assert "LeftSemi" not in plan
+    assert "LeftSemi" in plan_of(count_closed_walks(edges))
     assert count_closed_walks(edges, max_bytes=0).first()[0] == 5
 
 
