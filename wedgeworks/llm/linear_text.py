@@ -113,14 +113,18 @@ def collect_features(sample: DataFrame, features: Features, rows: int) -> tuple[
 
 
 def log_count_ratios(found: list[np.ndarray], y: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Naive Bayes log-count ratio of each feature, label 1 over label 0, and its standard error."""
-    counts = []
-    for value in (1, 0):
-        own = [x for x, label in zip(found, y) if label == value]
-        seen = np.bincount(np.concatenate(own), minlength=1 << bits) if own else np.zeros(1 << bits)
-        counts.append((seen + 0.5, len(own) + 1.0))
-    (p, np_), (q, nq) = counts
-    return np.log(p / np_) - np.log(q / nq), np.sqrt(1 / p - 1 / (np_ + 1) + 1 / q - 1 / (nq + 1))
+    """Naive Bayes log-count ratio of each feature, label 1 over label 0, and how sure it is.
+
+    Sureness is the difference between the two labels' shares of texts with the feature, in
+    standard deviations of a feature that has nothing to do with the label.
+    """
+    n = np.array([(y == 0).sum(), (y == 1).sum()])
+    seen = np.stack([np.bincount(np.concatenate([x for x, v in zip(found, y) if v == label]), minlength=1 << bits) for label in (0, 1)])
+    share = (seen + 0.5) / (n[:, None] + 1)
+    overall = seen.sum(axis=0) / n.sum()
+    chance = np.sqrt(overall * (1 - overall) * (1 / n).sum())
+    apart = np.abs(seen[1] / n[1] - seen[0] / n[0])
+    return np.log(share[1] / share[0]), np.divide(apart, chance, out=np.zeros(1 << bits), where=chance > 0)
 
 
 def matrix(found: list[np.ndarray], slots: np.ndarray, n: int) -> np.ndarray:
@@ -148,9 +152,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 25) ->
     return w
 
 
-def train(found: list[np.ndarray], y: np.ndarray, features: Features, ridge: float, certainty: float = 4.0,
-          most: int = 1500, scale_by_ratio: bool = False) -> TextModel:
-    """Fit a model on the features whose log-count ratio differs from 0 with ``certainty``.
+def train(found: list[np.ndarray], y: np.ndarray, features: Features, ridge: float, certainty: float = 5.0,
+          most: int = 1000, scale_by_ratio: bool = False) -> TextModel:
+    """Fit a model on the features that tell the labels apart with ``certainty``.
 
     At most ``most`` features are used, the surest first. With ``scale_by_ratio`` each feature
     counts with its log-count ratio instead of 1. Without both labels the model says the one
@@ -160,8 +164,7 @@ def train(found: list[np.ndarray], y: np.ndarray, features: Features, ridge: flo
     if not len(y) or y.min() == y.max():
         bias = 0.0 if not len(y) else (5.0 if y[0] else -5.0)
         return TextModel(features, slots, np.zeros(1), bias)
-    ratio, error = log_count_ratios(found, y, features.bits)
-    sure = np.abs(ratio) / error
+    ratio, sure = log_count_ratios(found, y, features.bits)
     chosen = np.argsort(-sure, kind="stable")[:most]
     chosen = chosen[sure[chosen] >= certainty]
     slots[chosen] = np.arange(1, len(chosen) + 1)
