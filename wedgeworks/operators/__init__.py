@@ -8,7 +8,7 @@ from wedgeworks.operators.neighbors import (
     vertex_degrees,
     vertex_neighborhoods,
 )
-from wedgeworks.operators.skew import checked_broadcast, split_skewed_join
+from wedgeworks.operators.skew import split_skewed_join
 from wedgeworks.operators.walks import (
     close_paths,
     closed_paths,
@@ -28,7 +28,7 @@ from wedgeworks.operators.wedges import (
 __all__ = [
     "expand_copies", "filter_max_id", "simple_edges", "weighted_edges",
     "adjacency_lists", "degree_distribution", "mutual_pairs", "vertex_degrees", "vertex_neighborhoods",
-    "checked_broadcast", "split_skewed_join",
+    "split_skewed_join",
     "close_paths", "closed_paths", "closed_walks", "two_hop_paths", "two_hop_walks",
     "weighted_paths", "weighted_walks",
     "directed_triangles", "oriented_pairs", "undirected_pairs", "weighted_triangles",

@@ -23,11 +23,22 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
 
     This is the form every join runs on. The aggregation is partial before the shuffle,
     so a pair stored millions of times costs one row per map task, and no join ever
-    sees a group of copies.
+    sees a group of copies. Edges that are weighted already are returned as they are.
     """
+    if "w" in edges.columns:
+        return edges
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
+def stored_weights(edges: DataFrame) -> DataFrame:
+    """``weighted_edges`` written once to the shared checkpoint folder.
+
+    A query that needs sizes, key statistics and joins of one edge list takes them all from
+    here, so its source is read once.
+    """
+    return edges if "w" in edges.columns else weighted_edges(edges).checkpoint()
+
+
 def simple_edges(edges: DataFrame, max_id: int | None = None) -> DataFrame:
     """Simple directed graph: no self-loops, one row per ordered pair ``(src, dst)``."""
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgeworks.operators.filters import weighted_edges
 from wedgeworks.operators.wedges import undirected_pairs
 
 
@@ -46,8 +47,7 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     Copies are pre-aggregated per ordered pair first, so the per-vertex aggregation sees
     one weighted row per distinct edge and endpoint.
     """
-    weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-    rows = weighted.select(
+    rows = weighted_edges(edges).select(
         F.explode(
             F.array(
                 F.struct(F.col("dst").alias("vertex"), F.col("w").alias("i"), F.lit(0).cast("bigint").alias("o")),

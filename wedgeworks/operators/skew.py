@@ -7,8 +7,7 @@ partition by its *input* bytes, which misses a key whose input is small but whos
 is huge. ``split_skewed_join`` measures each key's load from both sides and spreads the
 heavy keys itself.
 
-``checked_broadcast`` copies a side to every task only after counting it against a byte
-budget, and reports when it does not fit so the caller can take a shuffle join instead.
+``fits_broadcast`` counts a side against a byte budget before a plan copies it to every task.
 """
 
 from __future__ import annotations
@@ -36,13 +35,6 @@ def fits_broadcast(df: DataFrame, row_bytes: int, max_bytes: int = DEFAULT_BROAD
     return df.count() * row_bytes <= max_bytes
 
 
-def checked_broadcast(df: DataFrame, row_bytes: int, max_bytes: int = DEFAULT_BROADCAST_BYTES):
-    """Return ``(F.broadcast(df), True)`` when ``df`` fits ``max_bytes``, else ``(df, False)``."""
-    if fits_broadcast(df, row_bytes, max_bytes):
-        return F.broadcast(df), True
-    return df, False
-
-
 def split_skewed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                       max_split: int | None = None) -> DataFrame:
     """Inner equi-join ``left[left_key] == right[right_key]`` that spreads heavy keys.

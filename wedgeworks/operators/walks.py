@@ -21,11 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgeworks.operators.filters import expand_copies, max_copies, weighted_edges
+from wedgeworks.operators.filters import expand_copies, max_copies, stored_weights, weighted_edges
 from wedgeworks.operators.skew import DEFAULT_BROADCAST_BYTES, fits_broadcast, split_skewed_join
+from wedgeworks.operators.wedges import closed_triples
 
-# In-memory width of a replicated (src, dst, w) row in a hashed relation, with overhead.
-WEIGHTED_EDGE_BYTES = 64
+# In-memory width of a replicated edge in hashed relations, with overhead: once as (src, dst, w)
+# for the walks and once as (src, dst) for their closing edges.
+REPLICATED_EDGE_BYTES = 112
 
 
 def weighted_walks(probe_w: DataFrame, lookup_w: DataFrame | None = None, replicate: bool = False) -> DataFrame:
@@ -45,13 +47,13 @@ def weighted_walks(probe_w: DataFrame, lookup_w: DataFrame | None = None, replic
     return joined.select("src", "mid", "dst", (F.col("_w1") * F.col("_w2")).alias("w"))
 
 
-def replicable(lookup: DataFrame, strategy: str, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Whether a ``broadcast`` strategy may replicate ``lookup`` (checked by counting it)."""
+def replicable(lookup_w: DataFrame, strategy: str, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether a ``broadcast`` strategy may replicate ``lookup_w`` (checked by counting it)."""
     if strategy == "shuffle":
         return False
     if strategy != "broadcast":
         raise ValueError(f"unknown join strategy: {strategy!r}")
-    return fits_broadcast(lookup, WEIGHTED_EDGE_BYTES, max_bytes)
+    return fits_broadcast(lookup_w, REPLICATED_EDGE_BYTES, max_bytes)
 
 
 def two_hop_walks(edges: DataFrame, lookup: DataFrame | None = None, strategy: str = "shuffle",
@@ -61,11 +63,11 @@ def two_hop_walks(edges: DataFrame, lookup: DataFrame | None = None, strategy: s
     ``lookup`` defaults to ``edges``; with ``strategy="broadcast"`` it is the replicated
     side when it fits ``max_bytes``, and a shuffle join otherwise.
     """
-    lookup = edges if lookup is None else lookup
-    replicate = replicable(lookup, strategy, max_bytes)
-    probe_w, lookup_w = weighted_edges(edges), weighted_edges(lookup)
+    probe_w = stored_weights(edges)
+    lookup_w = probe_w if lookup is None or lookup is edges else stored_weights(lookup)
     bound = max_copies(probe_w) * max_copies(lookup_w)
-    return expand_copies(weighted_walks(probe_w, lookup_w, replicate), max_weight=bound)
+    walks = weighted_walks(probe_w, lookup_w, replicable(lookup_w, strategy, max_bytes))
+    return expand_copies(walks, max_weight=bound)
 
 
 def weighted_paths(edges: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def weighted_paths(edges: DataFrame) -> DataFrame:
 
 def two_hop_paths(edges: DataFrame) -> DataFrame:
     """Two-hop paths: walks whose start and end differ, copies multiplying."""
-    return expand_copies(weighted_paths(edges), max_weight=max_copies(weighted_edges(edges)) ** 2)
+    edges_w = stored_weights(edges)
+    return expand_copies(weighted_paths(edges_w), max_weight=max_copies(edges_w) ** 2)
 
 
 def close_weighted(paths_w: DataFrame, edges_w: DataFrame) -> DataFrame:
@@ -87,16 +90,20 @@ def close_weighted(paths_w: DataFrame, edges_w: DataFrame) -> DataFrame:
 
 
 def closed_paths(edges: DataFrame) -> DataFrame:
-    """Paths closed by an edge back to their start, once per copy of that edge."""
-    return expand_copies(close_weighted(weighted_paths(edges), weighted_edges(edges)),
-                         max_weight=max_copies(weighted_edges(edges)) ** 3)
+    """Paths closed by an edge back to their start, once per copy of that edge.
+
+    They come from the graph's triangles, so open paths are never listed.
+    """
+    edges_w = stored_weights(edges)
+    closed = closed_triples(edges_w).select("src", "mid", "dst", (F.col("w") * F.col("n_edges")).alias("w"))
+    return expand_copies(closed, max_weight=max_copies(edges_w) ** 3)
 
 
 def close_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Close listed paths ``(src, mid, dst)`` with ``edges``: each path once per copy of
     its closing edge ``dst -> src``; paths without one are dropped."""
     paths_w = paths.select("src", "mid", "dst", F.lit(1).cast("bigint").alias("w"))
-    edges_w = weighted_edges(edges)
+    edges_w = stored_weights(edges)
     return expand_copies(close_weighted(paths_w, edges_w), max_weight=max_copies(edges_w))
 
 
@@ -112,17 +119,20 @@ def semi_close(walks: DataFrame, pairs: DataFrame) -> DataFrame:
         pairs, (walks["dst"] == pairs["_csrc"]) & (walks["src"] == pairs["_cdst"]), "left_semi")
 
 
-def closed_walks_weighted(edges: DataFrame, lookup: DataFrame | None = None, strategy: str = "broadcast",
-                          max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Weighted walks (probe ``edges`` then ``lookup``) whose closing edge exists in ``lookup``."""
-    lookup = edges if lookup is None else lookup
-    replicate = replicable(lookup, strategy, max_bytes)
-    walks = weighted_walks(weighted_edges(edges), weighted_edges(lookup), replicate)
-    return semi_close(walks, closing_pairs(lookup, replicate))
+def closed_walks_weighted(edges_w: DataFrame, lookup_w: DataFrame, replicate: bool) -> DataFrame:
+    """Weighted walks (probe then lookup edges) whose closing edge exists in the lookup."""
+    return semi_close(weighted_walks(edges_w, lookup_w, replicate), closing_pairs(lookup_w, replicate))
+
+
+def closed_walks_of(edges: DataFrame) -> DataFrame:
+    """Walks of one graph whose closing edge exists in it, each kept once per copy of the walk."""
+    edges_w = stored_weights(edges)
+    return expand_copies(closed_triples(edges_w, round_trips=True).drop("n_edges"), max_weight=max_copies(edges_w) ** 2)
 
 
 def closed_walks(walks: DataFrame, lookup: DataFrame, strategy: str = "broadcast",
                  max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Listed walks whose closing edge exists in ``lookup``, each kept once however many
     copies of that edge exist; copies of the walk itself stay."""
-    return semi_close(walks, closing_pairs(lookup, replicable(lookup, strategy, max_bytes)))
+    lookup_w = stored_weights(lookup)
+    return semi_close(walks, closing_pairs(lookup_w, replicable(lookup_w, strategy, max_bytes)))

@@ -30,15 +30,18 @@ def undirected_pairs(edges: DataFrame, keep_loops: bool = False) -> DataFrame:
     With ``keep_loops=True`` a self-loop ``v -> v`` stays as the row ``(v, v)`` and an
     ``n_loop`` column counts its copies, so one pass over the edges serves both the pair
     and the loop terms of the raw counters. One aggregation with partial aggregation
-    before the shuffle, so copies collapse on the map side.
+    before the shuffle, so copies collapse on the map side. Copy-weighted edges (``w``)
+    count with their weight.
     """
     src, dst = F.col("src"), F.col("dst")
-    counts = [
-        F.count(F.when(src < dst, 1)).alias("n_fwd"),
-        F.count(F.when(src > dst, 1)).alias("n_bwd"),
-    ]
+    copies = F.col("w") if "w" in edges.columns else F.lit(1).cast("bigint")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(F.lit(0).cast("bigint")))
+
+    counts = [total(src < dst).alias("n_fwd"), total(src > dst).alias("n_bwd")]
     if keep_loops:
-        counts.append(F.count(F.when(src == dst, 1)).alias("n_loop"))
+        counts.append(total(src == dst).alias("n_loop"))
     else:
         edges = edges.where(src != dst)
     return edges.groupBy(F.least(src, dst).alias("lo"), F.greatest(src, dst).alias("hi")).agg(*counts)
@@ -74,27 +77,33 @@ def oriented_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def weighted_triangles(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def weighted_triangles(edges: DataFrame, pairs: DataFrame | None = None,
+                       keep_wedge: Column | None = None) -> DataFrame:
     """Every undirected triangle once, with the copy counts of its six directed edges.
 
     Columns ``x, y, z`` (rank order) and ``n_xy, n_yx, n_yz, n_zy, n_xz, n_zx``.
-    ``pairs`` may pass a loop-free ``undirected_pairs`` result already at hand.
+    ``pairs`` may pass a stored loop-free ``undirected_pairs`` result already at hand.
+    ``keep_wedge``, a condition on ``x``, ``y`` and ``z``, drops wedges before they are closed.
     """
     # The pairs feed both the degrees and the oriented join; kept while the orientation is
     # written so the edge list is scanned once (the two uses prune columns differently,
     # so Spark would not share their shuffle on its own).
-    pairs = (undirected_pairs(edges) if pairs is None else pairs).persist()
+    own = pairs is None
+    pairs = undirected_pairs(edges).persist() if own else pairs
     try:
         # Used three times below: written once to the shared checkpoint folder, which also
         # cuts the lineage so a lost executor does not recompute the orientation.
         oriented = oriented_pairs(pairs).checkpoint()
     finally:
-        pairs.unpersist()
+        if own:
+            pairs.unpersist()
     first = oriented.select(
         F.col("u").alias("x"), F.col("v").alias("y"), F.col("n_uv").alias("n_xy"), F.col("n_vu").alias("n_yx"))
     second = oriented.select(
         F.col("u").alias("_y2"), F.col("v").alias("z"), F.col("n_uv").alias("n_yz"), F.col("n_vu").alias("n_zy"))
     wedges = split_skewed_join(first, second, "y", "_y2").drop("_y2")
+    if keep_wedge is not None:
+        wedges = wedges.where(keep_wedge)
     third = oriented.select(
         F.col("u").alias("_x3"), F.col("v").alias("_z3"), F.col("n_uv").alias("n_xz"), F.col("n_vu").alias("n_zx"))
     closed = wedges.join(third, (wedges["x"] == third["_x3"]) & (wedges["z"] == third["_z3"]))
@@ -111,6 +120,41 @@ def backward_cycle() -> Column:
     return (F.col("n_xz") > 0) & (F.col("n_zy") > 0) & (F.col("n_yx") > 0)
 
 
+def closed_triples(edges: DataFrame, round_trips: bool = False) -> DataFrame:
+    """Walks ``src -> mid -> dst`` whose closing edge ``dst -> src`` exists, without listing others.
+
+    ``w`` is the number of copies of the walk, ``n_edges`` of its closing edge. Over three
+    distinct ids these are the rotations of the directed triangles. The rest pass a self-loop
+    at one end of a mutual pair. ``round_trips`` adds the walks that end where they start,
+    which a loop there closes.
+    """
+    table = undirected_pairs(edges, keep_loops=True).checkpoint()
+    pairs = table.where("lo != hi")
+    loops = table.where("lo = hi and n_loop > 0").select(F.col("lo").alias("v"), "n_loop")
+
+    def walk(a: str, b: str, c: str, first: str, second: str, closing: str) -> Column:
+        n = [F.col(x) for x in (first, second, closing)]
+        return F.when((n[0] > 0) & (n[1] > 0) & (n[2] > 0), F.struct(
+            F.col(a).alias("src"), F.col(b).alias("mid"), F.col(c).alias("dst"),
+            (n[0] * n[1]).alias("w"), n[2].alias("n_edges")))
+
+    def listed(rows: DataFrame, walks: list[Column]) -> DataFrame:
+        return rows.select(F.inline(F.filter(F.array(*walks), lambda x: x.isNotNull())))
+
+    cycles = [walk(*ids, *(f"n_{a}{b}" for a, b in zip(ids, ids[1:] + ids[:1])))
+              for ids in ("xyz", "yzx", "zxy", "xzy", "zyx", "yxz")]
+    found = listed(weighted_triangles(edges, pairs), cycles)
+
+    mutual = pairs.where("n_fwd > 0 and n_bwd > 0").select(F.explode(F.array(
+        F.struct(F.col("lo").alias("v"), F.col("hi").alias("o"), F.col("n_fwd").alias("out"), F.col("n_bwd").alias("back")),
+        F.struct(F.col("hi").alias("v"), F.col("lo").alias("o"), F.col("n_bwd").alias("out"), F.col("n_fwd").alias("back")))).alias("e")).select("e.*")
+    looped = [walk("v", "v", "o", "n_loop", "out", "back"), walk("o", "v", "v", "back", "n_loop", "out")]
+    if round_trips:
+        looped.append(walk("v", "o", "v", "out", "back", "n_loop"))
+        found = found.unionByName(listed(loops, [walk("v", "v", "v", "n_loop", "n_loop", "n_loop")]))
+    return found.unionByName(listed(mutual.join(loops, "v"), looped))
+
+
 def _from_smallest(p: Column, q: Column, r: Column) -> Column:
     """The cycle ``p -> q -> r -> p`` rotated to start at its smallest id."""
     low = F.least(p, q, r)

@@ -22,9 +22,9 @@ from pyspark.sql.window import Window
 
 from wedgeworks.operators.skew import DEFAULT_BROADCAST_BYTES
 from wedgeworks.operators.walks import closed_walks_weighted, replicable, weighted_paths
-from wedgeworks.operators.filters import filter_max_id, weighted_edges
+from wedgeworks.operators.filters import filter_max_id, stored_weights, weighted_edges
 from wedgeworks.operators.neighbors import vertex_degrees
-from wedgeworks.operators.wedges import backward_cycle, forward_cycle, undirected_pairs, weighted_triangles
+from wedgeworks.operators.wedges import backward_cycle, closed_triples, forward_cycle, undirected_pairs, weighted_triangles
 
 
 def _total(parts: list[DataFrame], name: str) -> DataFrame:
@@ -35,19 +35,8 @@ def _total(parts: list[DataFrame], name: str) -> DataFrame:
     return union.agg(F.coalesce(F.sum("_part"), F.lit(0).cast("bigint")).alias(name))
 
 
-def _loops(edges: DataFrame) -> DataFrame:
-    """``(v, n_loop)``: stored self-loops per vertex."""
-    return edges.where(F.col("src") == F.col("dst")).groupBy(F.col("src").alias("v")).agg(
-        F.count(F.lit(1)).alias("n_loop"))
-
-
-def _pair_table(edges: DataFrame) -> DataFrame:
-    """Pairs and loops from one pass over the edges (see ``undirected_pairs``)."""
-    return undirected_pairs(edges, keep_loops=True)
-
-
 def _split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Loop-free pairs and ``(v, n_loop)`` loops of a ``_pair_table`` result."""
+    """Loop-free pairs and ``(v, n_loop)`` loops of an ``undirected_pairs`` result with loops."""
     pairs = table.where(F.col("lo") != F.col("hi")).select("lo", "hi", "n_fwd", "n_bwd")
     loops = table.where((F.col("lo") == F.col("hi")) & (F.col("n_loop") > 0)).select(
         F.col("lo").alias("v"), "n_loop")
@@ -69,17 +58,11 @@ def _looped_mutual_ends(pairs: DataFrame, loops: DataFrame) -> DataFrame:
 def _with_pair_table(edges: DataFrame, loop_parts, triangle_part) -> DataFrame:
     """Sum the triangle part and the loop parts of a raw counter over one edge scan.
 
-    The pair table is kept while the orientation and the (one-row) loop total are
-    written, then released; the result is the sum of the two.
+    Both come from one stored table of pairs and loops.
     """
-    table = _pair_table(edges).persist()
-    try:
-        pairs, loops = _split(table)
-        loop_total = _total(loop_parts(pairs, loops), "_part").checkpoint()
-        tri = weighted_triangles(edges, pairs).select(triangle_part.alias("_part"))
-    finally:
-        table.unpersist()
-    return _total([tri, loop_total], "_sum")
+    pairs, loops = _split(undirected_pairs(edges, keep_loops=True).checkpoint())
+    tri = weighted_triangles(edges, pairs).select(triangle_part.alias("_part"))
+    return _total([tri, _total(loop_parts(pairs, loops), "_part")], "_sum")
 
 
 def count_closed_paths(edges: DataFrame, max_id: int | None = None) -> DataFrame:
@@ -133,11 +116,12 @@ def count_closed_walks(edges: DataFrame, lookup: DataFrame | None = None, max_id
     triangle plan and a separate lookup takes the skew-aware shuffle joins.
     """
     same = lookup is None
-    edges = filter_max_id(edges, max_id)
-    lookup = edges if same else filter_max_id(lookup, max_id)
-    if not replicable(lookup, "broadcast", max_bytes) and same:
-        return _same_graph_closed_walks(edges)
-    closed = closed_walks_weighted(edges, lookup, strategy="broadcast", max_bytes=max_bytes)
+    edges_w = stored_weights(filter_max_id(edges, max_id))
+    lookup_w = edges_w if same else stored_weights(filter_max_id(lookup, max_id))
+    replicate = replicable(lookup_w, "broadcast", max_bytes)
+    if same and not replicate:
+        return _same_graph_closed_walks(edges_w)
+    closed = closed_walks_weighted(edges_w, lookup_w, replicate)
     return closed.agg(F.coalesce(F.sum("w"), F.lit(0).cast("bigint")).alias("n_closed"))
 
 
@@ -151,32 +135,32 @@ def count_triangles(edges: DataFrame, max_id: int | None = None) -> DataFrame:
 def closing_pair_counts(edges: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Per endpoint pair ``(src=a, dst=c)``: paths from a to c, copies of ``c -> a``, product.
 
-    ``paths`` are listed paths ``(src, mid, dst)``, e.g. read back from path files; by
-    default they are the two-hop paths of ``edges``, built from copy weights without
-    listing them. Paths are aggregated per pair before the closing join (partial
-    aggregation on the map side), so the join meets one row per pair on each side.
+    ``paths`` are listed paths ``(src, mid, dst)``, e.g. read back from path files; they are
+    aggregated per pair before the closing join. By default they are the two-hop paths of
+    ``edges``; those that close are taken from the graph's triangles, so no others are built.
     """
     if paths is None:
-        n_paths = weighted_paths(edges).groupBy("src", "dst").agg(F.sum("w").alias("n_paths"))
+        counted = closed_triples(edges).groupBy("src", "dst").agg(
+            F.sum("w").alias("n_paths"), F.first("n_edges").alias("n_edges"))
     else:
         n_paths = paths.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths"))
-    closing = weighted_edges(edges).select(
-        F.col("src").alias("_csrc"), F.col("dst").alias("_cdst"), F.col("w").alias("n_edges"))
-    joined = n_paths.join(closing, (n_paths["dst"] == closing["_csrc"]) & (n_paths["src"] == closing["_cdst"]))
-    return joined.select("src", "dst", "n_paths", "n_edges", (F.col("n_paths") * F.col("n_edges")).alias("n_closed"))
+        closing = weighted_edges(edges).select(
+            F.col("src").alias("_csrc"), F.col("dst").alias("_cdst"), F.col("w").alias("n_edges"))
+        counted = n_paths.join(closing, (n_paths["dst"] == closing["_csrc"]) & (n_paths["src"] == closing["_cdst"]))
+    return counted.select("src", "dst", "n_paths", "n_edges", (F.col("n_paths") * F.col("n_edges")).alias("n_closed"))
 
 
 def _round_trips_per_vertex(edges: DataFrame) -> DataFrame:
     """``(vertex, n_round)``: walks ``u -> v -> u`` through v, loops included (``loops^2``)."""
-    mutual = undirected_pairs(edges).where((F.col("n_fwd") > 0) & (F.col("n_bwd") > 0))
-    trips = mutual.select(
-        F.explode(F.array("lo", "hi")).alias("vertex"), (F.col("n_fwd") * F.col("n_bwd")).alias("n_round"))
-    loops = _loops(edges).select(F.col("v").alias("vertex"), (F.col("n_loop") * F.col("n_loop")).alias("n_round"))
-    return trips.unionByName(loops).groupBy("vertex").agg(F.sum("n_round").alias("n_round"))
+    pairs = undirected_pairs(edges, keep_loops=True)
+    n_round = F.when(F.col("lo") == F.col("hi"), F.col("n_loop") * F.col("n_loop")).otherwise(F.col("n_fwd") * F.col("n_bwd"))
+    trips = pairs.select(F.array_distinct(F.array("lo", "hi")).alias("ends"), n_round.alias("n_round")).where("n_round > 0")
+    return trips.select(F.explode("ends").alias("vertex"), "n_round").groupBy("vertex").agg(F.sum("n_round").alias("n_round"))
 
 
 def path_load_per_vertex(edges: DataFrame) -> DataFrame:
     """Per middle vertex: degrees, walks ``in * out`` and paths (walks minus round trips)."""
+    edges = stored_weights(edges)
     load = vertex_degrees(edges).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0))
     return (
         load.join(_round_trips_per_vertex(edges), "vertex", "left")
@@ -208,7 +192,7 @@ def endpoint_pair_path_counts(edges: DataFrame) -> DataFrame:
     Weighted paths have one row per distinct ``(src, mid, dst)``, so the middle count is
     a plain count and the aggregation needs one shuffle.
     """
-    return weighted_paths(edges).groupBy("src", "dst").agg(
+    return weighted_paths(stored_weights(edges)).groupBy("src", "dst").agg(
         F.sum("w").alias("n_paths"), F.count(F.lit(1)).alias("n_mids"))
 
 
@@ -220,8 +204,9 @@ def graph_size_stats(edges: DataFrame) -> DataFrame:
     the row is one lazy plan.
     """
     spark = edges.sparkSession
+    edges = stored_weights(edges)
     degrees = vertex_degrees(edges)
-    n_edges = edges.agg(F.count(F.lit(1))).scalar()
+    n_edges = edges.agg(F.coalesce(F.sum("w"), F.lit(0).cast("bigint"))).scalar()
     n_vertices = degrees.agg(F.count(F.lit(1))).scalar()
     n_walks = degrees.agg(F.coalesce(F.sum(F.col("in_degree") * F.col("out_degree")), F.lit(0).cast("bigint"))).scalar()
     n_round = _round_trips_per_vertex(edges).agg(F.coalesce(F.sum("n_round"), F.lit(0).cast("bigint"))).scalar()

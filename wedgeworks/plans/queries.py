@@ -107,9 +107,7 @@ CLOSED_PATHS_SQL = _BOUNDED + "SELECT src, mid, dst FROM closed_paths"
 
 def closed_walks_semi(spark: SparkSession, folder: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Walks whose closing edge exists, each kept once however many copies it has."""
-    edges = _bounded(spark, folder, max_id)
-    bound = filters.max_copies(filters.weighted_edges(edges)) ** 2
-    return walks.expand_copies(walks.closed_walks_weighted(edges, edges, strategy="broadcast"), max_weight=bound)
+    return walks.closed_walks_of(_bounded(spark, folder, max_id))
 
 
 CLOSED_WALKS_SQL = _BOUNDED + "SELECT src, mid, dst FROM closed_walks"
@@ -392,9 +390,9 @@ WHERE ab.src <> bc.dst"""
 
 
 def approx_triangle_count(spark: SparkSession, folder: str, max_id: int | None = None,
-                          colors: int = 2, seed: int = 42) -> DataFrame:
-    """Colour-sampled estimate of the directed triangle count."""
-    return triangles.approx_triangle_count(_bounded(spark, folder, max_id), colors, seed)
+                          one_in: int = 4, seed: int = 42) -> DataFrame:
+    """Estimate of the directed triangle count from a sample of wedges."""
+    return triangles.approx_triangle_count(_bounded(spark, folder, max_id), one_in, seed)
 
 
 # ---- new follows -----------------------------------------------------------------
