@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.conftest import make_edges
+from wedgeworks.plans import jobs
 from wedgeworks.sources import read_edges, read_paths, write_edges, write_paths
 
 
@@ -32,6 +33,10 @@ REJECTED = {
     "one_field": "1\n",
     "header": "from,to\n1,2\n",
     "tab": "1\t2\n",
+    "wide_digits": "\uff11,2\n",
+    "only_spaces": "1,2\n   \n",
+    "only_a_tab": "1,2\n\t\n",
+    "inner_mark": "1,2\n\ufeff3,4\n",
     "beyond_64_bits": "99999999999999999999,1\n",
 }
 
@@ -51,6 +56,10 @@ def test_malformed_line_fails_the_job(spark, scratch, name):
         read_edges(spark, path).collect()
     with pytest.raises(Exception):
         read_edges(spark, path).count()
+    with pytest.raises(Exception):
+        jobs.filtered_export_job(spark, scratch, os.path.join(scratch, "out"))
+    left = [f for _, _, files in os.walk(os.path.join(scratch, "out")) for f in files]
+    assert not left
 
 
 def test_edge_round_trip_is_lossless(spark, scratch):
@@ -95,9 +104,31 @@ def test_recursive_scan_fails_without_files(spark, scratch):
         read_edges(spark, os.path.join(scratch, "empty"), recursive=True)
 
 
-def test_reduce_side_job_and_restart(spark, scratch, capsys):
-    from wedgeworks.plans import jobs
+def test_restart_refuses_changed_paths(spark, scratch):
+    # A hub with closed triangles, so that the paths fill several part files.
+    text = "".join(f"{i},0\n0,{i + 1}\n{i + 1},{i}\n" for i in range(1, 60))
+    _write(scratch, "edges.csv", text)
+    for name, change in (("gone", os.remove), ("short", lambda part: os.truncate(part, 3))):
+        out = os.path.join(scratch, name)
+        jobs.path_stage(spark, scratch, out)
+        with pytest.raises(FileNotFoundError):
+            jobs.closing_stage_restart(spark, scratch, out, max_id=10)
+        parts = [f for f in os.listdir(f"{out}/Temp") if f.startswith("part-") and os.path.getsize(f"{out}/Temp/{f}") > 3]
+        change(f"{out}/Temp/{parts[0]}")
+        with pytest.raises(FileNotFoundError):
+            jobs.closing_stage_restart(spark, scratch, out)
+
+
+def test_replicated_job_from_the_command_line(spark, scratch, capsys):
+    _write(scratch, "edges.csv", "1,2\n")
+    lookup = os.path.join(scratch, "lookup")
+    os.makedirs(lookup)
+    _write(lookup, "part.csv", "2,3\n3,1\n")
+    assert jobs.main(["replicated", scratch, os.path.join(scratch, "out"), "--lookup", lookup]) == 0
+    assert "TRIANGLE:1" in capsys.readouterr().out
 
+
+def test_reduce_side_job_and_restart(spark, scratch, capsys):
     input_dir = os.path.join(scratch, "input")
     os.makedirs(input_dir)
     _write(input_dir, "edges.csv", "1,2\n1,2\n2,3\n3,1\n60000,1\n")

@@ -14,9 +14,8 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
-
 from wedgeworks.plans import queries
+from wedgeworks.session import start_session
 
 
 def available() -> dict:
@@ -33,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding follow_edges.parquet and the other tables")
     parser.add_argument("out", nargs="?", help="Parquet folder for the result (must not exist)")
     parser.add_argument("--max-id", type=int, default=None, help="id bound for queries that take one")
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate data, unless spark.checkpoint.dir is set")
     parser.add_argument("--list", action="store_true", help="list the query names and exit")
     args = parser.parse_args(argv)
     names = available()
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         if "max_id" not in inspect.signature(fn).parameters:
             parser.error(f"{args.query} takes no id bound")
         kwargs["max_id"] = args.max_id
-    spark = SparkSession.builder.appName(f"wedgeworks-{args.query}").getOrCreate()
+    spark = start_session(f"wedgeworks-{args.query}", args.checkpoint_dir)
     fn(spark, args.folder, **kwargs).write.mode("errorifexists").parquet(args.out)
     return 0
 

@@ -1,5 +1,5 @@
 """Column expressions shared across operators."""
 
-from wedgeworks.functions.ids import within_bound, strict_id, ID_SYNTAX
+from wedgeworks.functions.ids import within_bound, ID_SYNTAX
 
-__all__ = ["within_bound", "strict_id", "ID_SYNTAX"]
+__all__ = ["within_bound", "ID_SYNTAX"]

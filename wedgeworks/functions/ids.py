@@ -24,16 +24,3 @@ def unquote(field: Column) -> Column:
     quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
     return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
 
-
-def strict_id(field: Column) -> tuple[Column, Column]:
-    """Parse one text field as a signed 64-bit id.
-
-    Returns ``(is_integer, value)``: ``is_integer`` is true when the unquoted field has
-    the id syntax; ``value`` is the number, or null when the syntax is wrong or the value
-    does not fit 64 bits. Nothing is trimmed: spaces, tabs, a byte-order mark or
-    non-ASCII digits make the field invalid.
-    """
-    bare = unquote(field)
-    is_integer = F.coalesce(bare.rlike(ID_SYNTAX), F.lit(False))
-    value = F.when(is_integer, bare.try_cast("bigint"))
-    return is_integer, value

@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from wedgeworks import DEFAULT_MAX_ID
 from wedgeworks.functions.ids import within_bound
-from wedgeworks.operators.filters import filter_max_id, weighted_edges
+from wedgeworks.operators.filters import filter_max_id, stored_weights, weighted_edges
 from wedgeworks.operators.walks import two_hop_paths
 from wedgeworks.plans.counters import count_closed_walks
-from wedgeworks.schemas import EDGE_SCHEMA
-from wedgeworks.sources.edge_text import read_edges, read_paths, write_paths
+from wedgeworks.session import start_session
+from wedgeworks.sources.edge_text import checked_edge_lines, read_edges, read_paths, write_paths
 
 
 def _join(folder: str, name: str) -> str:
@@ -52,30 +52,41 @@ def _marker(folder: str) -> str:
     return f"{folder.rstrip('/')}.complete"
 
 
-def _mark_committed(spark: SparkSession, folder: str) -> None:
-    """Record that ``folder`` was written completely: a one-line table beside it.
+def _part_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(part, length)`` of every stored file of ``folder``; their content is not read."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("part"), "length")
 
-    Written only after the folder's own write has committed, so its presence proves the
-    folder is whole.
+
+def _mark_committed(spark: SparkSession, folder: str, max_id: int | None) -> None:
+    """List the files of a completely written ``folder``, and its id bound, in a table beside it.
+
+    Written only after the folder's own write has committed.
     """
-    spark.range(1).select(F.lit(folder).alias("completed")).write.mode("errorifexists").csv(_marker(folder))
+    parts = _part_files(spark, folder).withColumn("max_id", F.lit(max_id).cast("bigint"))
+    parts.write.mode("errorifexists").parquet(_marker(folder))
 
 
-def _require_committed(spark: SparkSession, folder: str) -> None:
-    """Fail unless the path stage finished writing ``folder``."""
+def _require_committed(spark: SparkSession, folder: str, max_id: int | None) -> None:
+    """Fail unless ``folder`` holds just the files that the path stage wrote for this id bound."""
     try:
-        spark.read.schema("completed string").csv(_marker(folder)).limit(1).collect()
+        written = spark.read.parquet(_marker(folder))
+        found = _part_files(spark, folder).withColumn("max_id", F.lit(max_id).cast("bigint"))
+        same = written.exceptAll(found).isEmpty() and found.exceptAll(written).isEmpty()
     except AnalysisException as missing:
-        raise FileNotFoundError(f"stored paths are missing or incomplete: {folder}") from missing
+        raise FileNotFoundError(f"stored paths are missing: {folder}") from missing
+    if not same:
+        raise FileNotFoundError(f"stored paths are incomplete, changed, or of another id bound: {folder}")
 
 
-def close_stored_paths(spark: SparkSession, paths_folder: str, edges: DataFrame) -> DataFrame:
+def close_stored_paths(spark: SparkSession, paths_folder: str, edges: DataFrame,
+                       max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Closing stage: ``n_closed`` = for each stored path, the copies of its closing edge.
 
     Stored paths are counted per endpoint pair first (partial aggregation on the map
     side), then joined to the copy-weighted edges on the reversed pair.
     """
-    _require_committed(spark, paths_folder)
+    _require_committed(spark, paths_folder, max_id)
     per_pair = read_paths(spark, paths_folder).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     closing = weighted_edges(edges).select(F.col("src").alias("_cs"), F.col("dst").alias("_cd"), "w")
     joined = per_pair.join(closing, (per_pair["dst"] == closing["_cs"]) & (per_pair["src"] == closing["_cd"]))
@@ -86,20 +97,20 @@ def reduce_side_triangle_job(spark: SparkSession, input_dir: str, output_dir: st
                              max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Path stage to ``<output>/Temp``, then the closing stage over the stored paths."""
     edges = path_stage(spark, input_dir, output_dir, max_id)
-    return _report(spark, close_stored_paths(spark, _join(output_dir, "Temp"), edges), output_dir)
+    return _report(spark, close_stored_paths(spark, _join(output_dir, "Temp"), edges, max_id), output_dir)
 
 
 def path_stage(spark: SparkSession, input_dir: str, output_dir: str,
                max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Write the two-hop paths of the bounded ``<input>/edges.csv`` to ``<output>/Temp``.
 
-    Returns the bounded edges for the closing stage. The write commits with a
-    ``_SUCCESS`` marker, which the closing stage requires.
+    Returns the bounded edges, copy-weighted and stored, for the closing stage, which requires
+    the list of files that is written to ``<output>/Temp.complete`` after the paths.
     """
-    edges = filter_max_id(read_edges(spark, _join(input_dir, "edges.csv")), max_id)
+    edges = stored_weights(filter_max_id(read_edges(spark, _join(input_dir, "edges.csv")), max_id))
     temp = _join(output_dir, "Temp")
     write_paths(two_hop_paths(edges), temp)
-    _mark_committed(spark, temp)
+    _mark_committed(spark, temp, max_id)
     return edges
 
 
@@ -107,7 +118,7 @@ def closing_stage_restart(spark: SparkSession, input_dir: str, output_dir: str,
                           max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Finish a reduce-side run from the paths its path stage already stored."""
     edges = filter_max_id(read_edges(spark, _join(input_dir, "edges.csv")), max_id)
-    return _report(spark, close_stored_paths(spark, _join(output_dir, "Temp"), edges), None)
+    return _report(spark, close_stored_paths(spark, _join(output_dir, "Temp"), edges, max_id), None)
 
 
 def replicated_triangle_job(spark: SparkSession, input_dir: str, output_dir: str,
@@ -126,18 +137,10 @@ def filtered_export_job(spark: SparkSession, input_dir: str, output_dir: str,
                         max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
     """Write the lines of ``<input>/edges.csv`` within the bound, unchanged, to ``<output>/Temp``.
 
-    Lines are parsed with the declared edge schema in FAILFAST mode (a malformed line fails
-    the job) while the original text is kept for the output. Returns the written folder
-    read back as typed edges.
+    A malformed line fails the job. Returns the written folder read back as typed edges.
     """
-    lines = spark.read.text(_join(input_dir, "edges.csv"))
-    body = F.regexp_replace(F.col("value"), "^\uFEFF", "")  # a byte-order mark opens some files
-    parsed = lines.where(F.trim(body) != "").select(
-        "value", F.from_csv(body, EDGE_SCHEMA, {"mode": "FAILFAST"}).alias("e"))
-    bad = F.col("e.src").isNull() | F.col("e.dst").isNull()
-    checked = parsed.where(
-        F.when(bad, F.raise_error(F.concat(F.lit("malformed edge line: "), F.col("value")))).otherwise(F.lit(True)))
-    kept = checked.where(within_bound(max_id, "e.src", "e.dst")).select("value")
+    lines = checked_edge_lines(spark, _join(input_dir, "edges.csv"))
+    kept = lines.where(within_bound(max_id)).select("line")
     temp = _join(output_dir, "Temp")
     kept.write.mode("errorifexists").text(temp)
     return read_edges(spark, temp)
@@ -157,9 +160,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--max-id", type=int, default=DEFAULT_MAX_ID)
+    parser.add_argument("--lookup", help="folder of the replicated job's lookup edges (default: the input folder)")
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate data, unless spark.checkpoint.dir is set")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"wedgeworks-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.input, args.output, max_id=args.max_id)
+    more = {}
+    if args.lookup:
+        if args.job != "replicated":
+            parser.error("only the replicated job takes --lookup")
+        more["lookup_dir"] = args.lookup
+    spark = start_session(f"wedgeworks-{args.job}", args.checkpoint_dir)
+    JOBS[args.job](spark, args.input, args.output, max_id=args.max_id, **more)
     return 0
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings the plans are designed for. Adaptive execution re-plans joins from measured
@@ -21,6 +22,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def start_session(name: str, checkpoint_dir: str | None = None) -> SparkSession:
+    """The session of a command-line run: the recommended settings, and a shared folder.
+
+    Settings given on the command line of ``spark-submit`` win, and so does a session that is
+    running already. ``checkpoint_dir`` serves where ``spark.checkpoint.dir`` is unset.
+    """
+    running = SparkSession.getActiveSession()
+    builder = SparkSession.builder.appName(name)
+    if running is None:
+        given = SparkConf()
+        builder = builder.config(map={k: v for k, v in RECOMMENDED_CONF.items() if not given.contains(k)})
+    spark = running or builder.getOrCreate()
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    shared_dir(spark)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data: ``spark.checkpoint.dir``.
 

@@ -1,12 +1,11 @@
 """Headerless comma-separated edge and path files.
 
 Edge files hold one ``src,dst`` line per stored follow; path files one ``src,mid,dst``
-line per two-hop path. Both are read with a declared schema in FAILFAST mode from any
-file system Spark can reach (the URI scheme picks it: local, HDFS, S3, ...). The CSV
-reader already fails on text, a missing or extra field and padded fields; it reads
-``1,`` as a null, so the readers add a row filter that raises on a null id. The filter
-cannot be pruned away, so even a bare ``count()`` parses and checks every line.
-Blank lines are skipped; quoted ids, leading zeros and a plus sign read as numbers.
+line per two-hop path. Both are read from any file system Spark can reach (the URI scheme
+picks it: local, HDFS, S3, ...), and a malformed line fails the job. Edge lines follow the
+validator's rules (``edge_lines``). Path files are written by this library and read with a
+declared schema in FAILFAST mode; that reader takes an empty field for a null, so a row filter
+raises on nulls. Neither check can be pruned away: even a bare ``count()`` reads every line.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgeworks.schemas import EDGE_SCHEMA, PATH_SCHEMA
+from wedgeworks.schemas import PATH_SCHEMA
+from wedgeworks.sources.edge_lines import REJECTED, VALID, classify_lines
 
 
 def _fail_on_null(columns: list[str], what: str) -> Column:
@@ -59,12 +59,23 @@ def read_edges(spark: SparkSession, path: str, recursive: bool = False) -> DataF
     """Read headerless ``src,dst`` lines as ``(src bigint, dst bigint)``.
 
     ``recursive=True`` reads every file below ``path`` at any depth as one edge list and
-    fails when there is none. A malformed line anywhere fails the job when it runs.
+    fails when there is none. Lines follow the rules of ``edge_lines``: blank ones are skipped,
+    and any other that is not an edge fails the job when it runs.
     """
+    return checked_edge_lines(spark, path, recursive).select("src", "dst")
+
+
+def checked_edge_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """``(line, src, dst)`` for every edge line below ``path``; a malformed line fails the job."""
     if recursive:
         _require_files(spark, path)
-    df = _reader(spark, EDGE_SCHEMA, recursive).csv(path)
-    return df.where(_fail_on_null(["src", "dst"], "edge"))
+    reader = spark.read.option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    lines = classify_lines(reader.text(path).select(F.col("value").alias("line")))
+    message = F.concat(F.lit("malformed edge line ("), F.col("reason"), F.lit("): "), F.col("line"))
+    sound = F.when(F.col("status") == REJECTED, F.raise_error(message)).otherwise(F.col("status") == VALID)
+    return lines.where(sound).select("line", "src", "dst")
 
 
 def read_paths(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
