@@ -31,7 +31,7 @@ LINK_PERCENT = 85
 BANDS, BAND_ROWS = 24, 6
 CIRCLE_BITS = 20
 #: Sets, and shingles, that one block of a large group holds on average.
-BLOCK_SETS, BLOCK_SHINGLES = 768, 1_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 512, 500_000
 
 _WORD_WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 

@@ -33,6 +33,8 @@ from wedgeworks.llm.segment_cache import SegmentCache
 from wedgeworks.llm.text_arrays import Piece, pieces
 
 PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+#: Bytes of text tokenized at once, and segments given to the tokenizer at once.
+PIECE_BYTES, ENCODE_SEGMENTS = 1 << 20, 8192
 #: Rows that one task numbers at once; lengths with more are dealt over several tasks.
 RANK_ROWS = 100_000
 
@@ -75,7 +77,8 @@ def segment_encoder(tokenizer_file: str) -> Callable[[list[str]], tuple[np.ndarr
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [x.ids for i in range(0, len(texts), ENCODE_SEGMENTS)
+                 for x in tokenizer.encode_batch_fast(texts[i:i + ENCODE_SEGMENTS], add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int32, len(found))
 
     return encode
@@ -94,7 +97,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, sequence_length:
         end = np.array([end_id], np.uint32)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for piece in pieces(batch.column(1), 1 << 21):
+            for piece in pieces(batch.column(1), PIECE_BYTES):
                 ids, bounds = token_ids(piece, cache)
                 ids = ids.astype("<u4")
                 rows = []

@@ -1,7 +1,7 @@
 """Whole-batch text arithmetic: words and their hashes as numpy arrays over UTF-8 bytes.
 
 Arrow hands a batch of texts over as one byte buffer with offsets. The helpers here work on
-that buffer directly, in pieces of a few megabytes, so that neither a Python string nor a
+that buffer directly, in small pieces, so that neither a Python string nor a
 Python loop step is spent on a single word. A null text counts as empty.
 """
 
@@ -13,8 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at once; a longer single text is a piece of its own.
-PIECE_BYTES = 1 << 20
+#: Bytes of text handled at once; a longer single text is a piece of its own. The arrays made from
+#: a piece take up to a hundred times its size.
+PIECE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers: dict[str, np.ndarray] = {}
@@ -101,11 +102,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power_table(kind: str, base: np.uint64, n: int) -> np.ndarray:
     have = _powers.get(kind)
     if have is None or len(have) < n:
-        size = max(n, 2 * PIECE_BYTES)
+        size = max(n, 4 * PIECE_BYTES)
         have = np.full(size, base, dtype=np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        if size <= 4 * PIECE_BYTES:
+        if size <= 16 * PIECE_BYTES:
             _powers[kind] = have
     return have
 
