@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("follow_edges", "follow_batch", "edge_lines")
+TABLES = ("follow_edges", "follow_batch", "launch_follows", "edge_lines")
 
 
 def duck(folder, sql):

@@ -89,6 +89,15 @@ def two_hop_paths(spark: SparkSession, folder: str, max_id: int | None = DEFAULT
 TWO_HOP_PATHS_SQL = _BOUNDED + "SELECT src, mid, dst FROM paths"
 
 
+def skewed_hub_two_hop_paths(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    """Two-hop paths of a young network whose welcome account is followed by a third of all rows."""
+    return walks.two_hop_paths(filters.filter_max_id(tables.launch_follows(spark, folder), max_id))
+
+
+SKEWED_HUB_TWO_HOP_PATHS_SQL = """
+SELECT a.src, a.dst AS mid, b.dst FROM launch_follows a JOIN launch_follows b ON a.dst = b.src WHERE a.src <> b.dst"""
+
+
 def paths_csv_export(spark: SparkSession, folder: str, max_id: int | None = DEFAULT_MAX_ID,
                      out: str | None = None) -> DataFrame:
     """Write the two-hop paths as headerless ``a,b,c`` lines and return them read back."""
