@@ -38,8 +38,8 @@ def remove_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return without_near_duplicates(docs)
+    """Keep one document of each group linked by similarities of 0.8 and more."""
+    return without_near_duplicates(docs, 80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

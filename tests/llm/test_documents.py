@@ -36,7 +36,7 @@ def table(spark, texts, lang="xx"):
     return spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], SCHEMA)
 
 
-def brute_components(rows):
+def brute_components(rows, percent):
     """Smallest reachable id per row by comparing all pairs of shingle sets."""
     def shingles(text):
         lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
@@ -51,20 +51,20 @@ def brute_components(rows):
         for a in range(len(rows)):
             for b in range(a):
                 both = len(sets[a] & sets[b])
-                if sets[a] and both and 100 * both >= 85 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                if sets[a] and both and 100 * both >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
                     label[a] = label[b] = min(label[a], label[b])
                     changed = True
     return [(i, len(s), x) for (i, _), s, x in zip(rows, sets, label)]
 
 
-@pytest.mark.parametrize("block_sets", [768, 5])
-def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_sets):
+@pytest.mark.parametrize("block_sets, percent", [(768, 85), (5, 85), (768, 80), (5, 80)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_sets, percent):
     monkeypatch.setattr(minhash, "BLOCK_SETS", block_sets)
     base = made_up(300, 1)
     texts = [base, base, base.upper(), *(with_changes(base, n, n) for n in range(1, 12)),
              with_changes(with_changes(base, 4, 50), 4, 51), made_up(300, 2), made_up(40, 3), made_up(40, 3), *ODD_TEXTS, "ONE", "One  two three"]
-    found = near_duplicates(table(spark, texts)).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_components(list(enumerate(texts)))
+    found = near_duplicates(table(spark, texts), percent).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_components(list(enumerate(texts)), percent)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
@@ -72,7 +72,7 @@ def test_one_row_of_each_group_stays_with_all_columns(spark):
     base = made_up(200, 4)
     rows = [(1, base, 9), (1, base, 9), (2, with_changes(base, 2, 1), 8), (3, made_up(99, 5), 7), (3, base, 6), (None, "no id", 5)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, component_id int")
-    left = without_near_duplicates(docs)
+    left = without_near_duplicates(docs, 85)
     assert left.columns == docs.columns
     assert sorted(r.component_id for r in left.collect()) == [5, 7, 9]
 
@@ -153,7 +153,7 @@ def test_empty_tables(spark):
     docs = table(spark, [])
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    for result in (near_duplicates(docs), without_near_duplicates(docs), judge_quality(docs, train_quality(docs, labels), "doc_id"),
+    for result in (near_duplicates(docs, 85), without_near_duplicates(docs, 80), judge_quality(docs, train_quality(docs, labels), "doc_id"),
                    score_toxicity(docs, train_toxicity(docs, labels), "doc_id"),
                    identify_language(docs, train_languages(docs), "doc_id"), pack_documents(docs, path)):
         assert result.count() == 0

@@ -1,7 +1,7 @@
 """The whole pipeline on a small table with odd rows and extra columns."""
 
 import corpus_pipeline
-from tests.llm.test_documents import ODD_TEXTS, made_up
+from tests.llm.test_documents import ODD_TEXTS, brute_components, made_up, table, with_changes
 
 
 def test_all_stages_in_turn(spark, tmp_path):
@@ -19,3 +19,13 @@ def test_all_stages_in_turn(spark, tmp_path):
     assert 0 in found and 1 not in found and set(range(2, 22)) <= set(found)
     assert found[len(texts) - 1].text == "write to [EMAIL] please" and found[len(texts) - 1].n_chars == 23
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(found)
+
+
+def test_copies_between_80_and_85_percent_go(spark):
+    bases = [made_up(300, i) for i in range(40)]
+    texts = bases + [with_changes(x, 5 + i % 2, i) for i, x in enumerate(bases)]
+    rows = list(enumerate(texts))
+    alike = [i for i in range(40) if brute_components([rows[i], rows[40 + i]], 80)[1][2] == i != brute_components([rows[i], rows[40 + i]], 85)[1][2]]
+    assert len(alike) > 20
+    left = {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, table(spark, texts), "").collect()}
+    assert set(range(40)) <= left and not left & {40 + i for i in alike}

@@ -25,10 +25,9 @@ from wedgeworks.llm.components import connected_components
 from wedgeworks.llm.text_arrays import LOWER, Piece, mix, pieces, range_hashes, words_of
 
 SHINGLE_WORDS = 5
-#: Two sets are near-duplicates if 100 times their intersection reaches this many times their union.
-LINK_PERCENT = 85
-#: 24 bands of 6: a pair at similarity 0.85 shares no band once in 85,000 cases.
-BANDS, BAND_ROWS = 24, 6
+#: Bands of the signature and coordinates in each, by the least similarity in percent that makes two
+#: sets near-duplicates. At 0.85 a pair shares no band once in 85,000 cases, at 0.8 once in 150,000.
+BANDS = {85: (24, 6), 80: (30, 5)}
 CIRCLE_BITS = 20
 #: Sets, and shingles, that one block of a large group holds on average.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 500_000
@@ -36,10 +35,9 @@ BLOCK_SETS, BLOCK_SHINGLES = 512, 500_000
 _WORD_WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def circulant_ranks(seed: int = 7) -> np.ndarray:
-    """View whose row p holds the ranks that a shingle at place p gives to all coordinates."""
+def circulant_ranks(n: int, seed: int = 7) -> np.ndarray:
+    """View whose row p holds the ranks that a shingle at place p gives to all ``n`` coordinates."""
     ranks = np.random.default_rng(seed).permutation(1 << CIRCLE_BITS).astype(np.uint32)
-    n = BANDS * BAND_ROWS
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:n]]), n)
 
 
@@ -75,36 +73,37 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles, digest_size=16).digest()
 
 
-def set_signatures(documents: DataFrame) -> DataFrame:
+def set_signatures(documents: DataFrame, n_bands: int, band_rows: int) -> DataFrame:
     """Per document: hash of its text, number of shingles, key of its set, and hash of each band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = circulant_ranks()
-        salt = np.arange(BANDS, dtype=np.uint64)
+        ranks = circulant_ranks(n_bands * band_rows)
+        salt = np.arange(n_bands, dtype=np.uint64)
         for batch in batches:
             for piece in pieces(batch.column(2)):
                 sizes, keys, bands = [], [], []
                 for shingles in shingle_sets(piece):
                     sizes.append(len(shingles))
                     keys.append(_set_key(shingles) if len(shingles) else None)
-                    bands.append(signature(shingles, ranks) if len(shingles) else np.zeros(BANDS * BAND_ROWS, np.uint32))
-                rows = np.stack(bands).reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+                    bands.append(signature(shingles, ranks) if len(shingles) else np.zeros(n_bands * band_rows, np.uint32))
+                rows = np.stack(bands).reshape(-1, n_bands, band_rows).astype(np.uint64)
                 hashed = np.broadcast_to(salt, rows.shape[:2]).copy()
-                for k in range(BAND_ROWS):
+                for k in range(band_rows):
                     hashed = mix(hashed * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).slice(piece.first, len(piece)) for i in range(2)),
                      pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.ListArray.from_arrays(np.arange(0, hashed.size + 1, BANDS, dtype=np.int32), hashed.view(np.int64).ravel())],
+                     pa.ListArray.from_arrays(np.arange(0, hashed.size + 1, n_bands, dtype=np.int32), hashed.view(np.int64).ravel())],
                     names=["doc_id", "text_hash", "n_shingles", "set_key", "bands"])
 
     return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         sign, "doc_id bigint, text_hash bigint, n_shingles bigint, set_key binary, bands array<bigint>")
 
 
-def linked_sets(sets: list[np.ndarray], percent: int = LINK_PERCENT) -> np.ndarray:
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Per set, the index of the first set it is linked to directly or through others.
 
+    Two sets are linked if 100 times their intersection reaches ``percent`` times their union.
     Intersections come from matrix products over the shingles that many sets share, and from
     the pairs themselves for shingles that few share.
     """
@@ -143,15 +142,16 @@ def linked_sets(sets: list[np.ndarray], percent: int = LINK_PERCENT) -> np.ndarr
         label = new
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int) -> DataFrame:
     """``documents`` (doc_id, text) as rows (doc_id, n_shingles, component_id, kept, text_hash).
 
+    Documents are linked from a similarity of ``percent`` on, one of the keys of ``BANDS``.
     ``component_id`` is the smallest doc_id reachable over links, the document's own included;
     ``kept`` marks the document whose id that is. Documents without words are linked with
     nothing. Rows that repeat are each returned. A null doc_id never names a component that has
     another id; where no other id exists the component is null and the row is not kept.
     """
-    signed = set_signatures(documents).checkpoint()
+    signed = set_signatures(documents, *BANDS[percent]).checkpoint()
     sets = (signed.where("n_shingles > 0").groupBy("set_key")
             .agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size")))
 
@@ -168,7 +168,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .withColumn("block", F.expr("cast(pmod(xxhash64(set_key), n_blocks) as int)")))
     texts = documents.select("doc_id", "text").hint("merge").join(
         dealt.withColumnRenamed("least_id", "doc_id"), "doc_id")
-    links = _compare(texts)
+    links = _compare(texts, percent)
 
     spread = links.where("n_blocks > 1").select(F.col("label").alias("a"), F.col("set_key").alias("b"))
     labels = (links.where("n_blocks = 1").select("set_key", "label")
@@ -182,18 +182,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"), "text_hash"))
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, percent: int) -> DataFrame:
     """``documents`` with one row of each group of near-duplicates, all columns kept.
 
     Repeated rows count as copies. A document with a null doc_id cannot name a group and stays.
     """
-    kept = near_duplicates(documents).where("kept").select("doc_id", "text_hash").distinct()
+    kept = near_duplicates(documents, percent).where("kept").select("doc_id", "text_hash").distinct()
     hashed = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     unique = hashed.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
     return unique.unionByName(hashed.where("doc_id is null")).select("row.*")
 
 
-def _compare(texts: DataFrame) -> DataFrame:
+def _compare(texts: DataFrame, percent: int) -> DataFrame:
     """Links within groups: rows (set_key, label, n_blocks), the label another key of the group."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +213,7 @@ def _compare(texts: DataFrame) -> DataFrame:
         unique = {k: i for i, k in enumerate(keys)}  # repeated rows bring the same set again
         rows = sorted(unique.values(), key=lambda i: keys[i])
         shingles = table.column("shingles").take(pa.array(rows)).to_pylist()
-        label = linked_sets([np.frombuffer(x, np.uint64) for x in shingles])
+        label = linked_sets([np.frombuffer(x, np.uint64) for x in shingles], percent)
         return pa.table({"set_key": pa.array([keys[i] for i in rows], pa.binary()),
                          "label": pa.array([keys[rows[i]] for i in label], pa.binary()),
                          "n_blocks": table.column("n_blocks").take(pa.array(rows))})

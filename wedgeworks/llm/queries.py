@@ -41,8 +41,8 @@ def held_out() -> Column:
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of near-duplicate documents, named by their smallest doc_id."""
-    return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+    """Groups of documents of similarity 0.85 and more, named by their smallest doc_id."""
+    return near_duplicates(_table(spark, folder, "documents"), 85).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
