@@ -32,8 +32,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language that the labelled ones teach: no text, or no letter."""
-    judged = identify_language(_with_row(docs), train_languages(docs), "row")
+    """Drop documents in none of the languages that the labelled ones teach, or without any letter."""
+    judged = identify_language(_with_row(docs), train_languages(docs), "row", reject=True)
     return judged.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

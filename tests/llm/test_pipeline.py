@@ -29,3 +29,13 @@ def test_copies_between_80_and_85_percent_go(spark):
     assert len(alike) > 20
     left = {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, table(spark, texts), "").collect()}
     assert set(range(40)) <= left and not left & {40 + i for i in alike}
+
+
+def test_noise_and_unknown_languages_go_but_short_texts_stay(spark):
+    known = [(i, made_up(200, i, "abcdefg" if i % 2 else "mnopqrs"), "aa" if i % 2 else "bb") for i in range(60)]
+    short = [(100 + i, " ".join(text.split()[:1 + i]), None) for i, (_, text, _) in enumerate(known[:12])]
+    # Letter noise and a language without labels, both made up.
+    other = [(200, made_up(80, 1, "hijkltuvwxyz"), None), (201, made_up(80, 2, "дежзиклм"), None), (202, "1 2 3", None)]
+    docs = spark.createDataFrame(known + short + other, "doc_id bigint, text string, lang string")
+    left = {r.doc_id for r in corpus_pipeline.remove_unknown_language(spark, docs, "").collect()}
+    assert left == {i for i, _, _ in known + short}

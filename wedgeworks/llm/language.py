@@ -28,6 +28,8 @@ LOOKUPS = 3
 LEAST_SHARE = 1e-5
 #: ... and its share is at least this part of its share in the language that uses it most.
 LEAST_RELATIVE_SHARE = 0.3
+#: A text of so many n-grams is in no known language if a smaller share of them belongs to the best one.
+JUDGED_GRAMS, LEAST_KNOWN = 20, 0.1
 
 # Letters of ASCII in lower case, everything else of ASCII a space, all other bytes as they are.
 _LETTERS = np.full(256, 32, dtype=np.uint8)
@@ -113,12 +115,13 @@ def train_languages(documents: DataFrame) -> LanguageFilter:
     return LanguageFilter(languages, cells)
 
 
-def identify_language(documents: DataFrame, known: LanguageFilter, *columns: str) -> DataFrame:
+def identify_language(documents: DataFrame, known: LanguageFilter, *columns: str, reject: bool = False) -> DataFrame:
     """``columns`` of ``documents`` with ``lang_pred`` and its ``score`` from 0 to 1, by whole texts.
 
     A text that is null or has no letter is ``und`` with score 0. The score is the language's
     share of all corrected hits; a text with letters but no hit gets the most frequent language
-    and score 0.
+    and score 0. With ``reject``, a text long enough to judge is ``und`` if hardly any of its n-grams
+    belong to a language, such as letter noise or a language that was not learned.
     """
     rates = known.false_positive_rates()
     names = np.array([*known.languages, UNKNOWN], dtype=object)
@@ -145,6 +148,8 @@ def identify_language(documents: DataFrame, known: LanguageFilter, *columns: str
         if not len(rates):
             return {"lang_pred": np.full(len(piece), UNKNOWN, object), "score": np.zeros(len(piece))}
         best = hits.argmax(axis=1)
+        if reject:
+            lettered &= (n_grams < JUDGED_GRAMS) | (hits.max(axis=1) >= LEAST_KNOWN * n_grams)
         score = hits[np.arange(len(piece)), best] / np.maximum(hits.sum(axis=1), 1e-9)
         return {"lang_pred": names[np.where(lettered, best, len(rates))], "score": np.where(lettered, score, 0.0)}
 
