@@ -22,6 +22,7 @@ from wedgeworks.llm.subword import encode_texts
 from wedgeworks.llm.toxicity import score_toxicity, train_toxicity
 from wedgeworks.llm.url_reputation import judge_urls, url_host, url_path
 from wedgeworks.llm.vector_search import quantise, top_inner_products
+from wedgeworks.llm.whitening import whiten, whole_numbers
 
 ALLOWED_URLS = ("org/", "example.org/en/1", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "com/de/")
@@ -103,3 +104,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every embedding, in 1/64 steps, along the 32 components of greatest variance."""
+    return whiten(whole_numbers(_table(spark, folder, "embeddings"), 64), 32)
