@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wedgeworks import DEFAULT_MAX_ID
 from wedgeworks.operators import filters, neighbors, walks
 from wedgeworks.plans import batch as batch_plans
-from wedgeworks.plans import counters, quality, reach, triangles
+from wedgeworks.plans import counters, crawl, influence, quality, reach, structure, triangles
 from wedgeworks.session import fresh_path
 from wedgeworks.sources import edge_lines as lines_plans
 from wedgeworks.sources import edge_text as text_sources
@@ -485,10 +485,10 @@ SELECT src, rank, candidate, n_common FROM (
 # ---- raw edge lines --------------------------------------------------------------
 
 def edge_lines_parse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write valid lines as typed edges and the rest to a quarantine; return the edges."""
+    """Write valid lines as typed edges and the rest to a quarantine beside them; return the edges."""
     out = out or fresh_path(spark, "edge_lines")
-    lines_plans.write_validated_lines(tables.edge_lines(spark, folder), f"{out}/edges", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/edges")
+    lines_plans.write_split(tables.edge_lines(spark, folder), out)
+    return lines_plans.read_split(spark, out, lines_plans.VALID).select("file", "line_no", "src", "dst")
 
 
 def edge_lines_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -545,3 +545,84 @@ d AS (SELECT *, TRY_CAST(regexp_extract(file, '([0-9]{4})[-/]?([0-9]{2})[-/]?([0
 SELECT file, file_date, modified_at, date_diff('day', file_date, modified_at::DATE)::BIGINT AS days_after,
   date_diff('day', file_date, modified_at::DATE) >= 2 AS late
 FROM d"""
+
+
+def crawl_follow_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load all raw edge lines into one follow table: how often and when each follow was seen."""
+    return crawl.load_follow_lines(tables.edge_lines(spark, folder), out or fresh_path(spark, "crawl_follow_table"))
+
+
+_FOLLOWS = _LINES + """, follows AS (
+  SELECT CAST(f1 AS BIGINT) AS src, CAST(f2 AS BIGINT) AS dst, count(*)::BIGINT AS n_lines, count(DISTINCT file)::BIGINT AS n_files,
+    min(modified_at) AS first_seen, max(modified_at) AS last_seen
+  FROM c WHERE body <> '' AND reason IS NULL AND CAST(f1 AS BIGINT) <> CAST(f2 AS BIGINT) GROUP BY ALL)
+"""
+
+CRAWL_FOLLOW_TABLE_SQL = _FOLLOWS + "SELECT * FROM follows"
+
+
+def follower_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Followers that every account gained per UTC day, from the raw edge lines."""
+    return crawl.follower_growth_by_day(crawl_follow_table(spark, folder))
+
+
+FOLLOWER_GROWTH_BY_DAY_SQL = _FOLLOWS + """
+SELECT vertex, day, n_new, sum(n_new) OVER (PARTITION BY vertex ORDER BY day)::BIGINT AS n_followers
+FROM (SELECT dst AS vertex, CAST(first_seen AS DATE) AS day, count(*)::BIGINT AS n_new FROM follows GROUP BY ALL)"""
+
+
+# ---- influence and structure -----------------------------------------------------
+
+def account_pagerank(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    """Influence of every account: PageRank, each rank within 1% of its exact value."""
+    return influence.account_pagerank(_bounded(spark, folder, max_id))
+
+
+def account_core_numbers(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    """How deep each account sits in the core of the network."""
+    return structure.account_core_numbers(_bounded(spark, folder, max_id))
+
+
+def mutual_follow_circles(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    """Groups of accounts joined by chains of mutual follows."""
+    return structure.mutual_follow_circles(_bounded(spark, folder, max_id))
+
+
+def follow_distance_from_seeds(spark: SparkSession, folder: str, max_id: int | None = None,
+                               seeds: Iterable[int] = (17,)) -> DataFrame:
+    """Fewest follow hops from the seeds, by default the official account, to every account they reach."""
+    return structure.follow_distance_from_seeds(_bounded(spark, folder, max_id), seeds)
+
+
+FOLLOW_DISTANCE_FROM_SEEDS_SQL = """
+WITH RECURSIVE s AS (SELECT DISTINCT src, dst FROM follow_edges WHERE src <> dst),
+r(vertex, hops) USING KEY (vertex) AS (
+  SELECT 17::BIGINT, 0::BIGINT WHERE EXISTS (SELECT 1 FROM s WHERE src = 17 OR dst = 17)
+  UNION
+  SELECT s.dst, min(r.hops) + 1 FROM r JOIN s ON s.src = r.vertex
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.r AS k WHERE k.vertex = s.dst) GROUP BY s.dst)
+SELECT vertex, hops FROM r"""
+
+
+def triad_census(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    """Number of connected three-account patterns of each of the 13 kinds."""
+    return structure.triad_census(_bounded(spark, folder, max_id))
+
+
+# Links of every account, seen from it: o to, i from, m both ways. Triples are met at their middle account;
+# closed ones, at each of their three, are named by what is seen from all of them.
+TRIAD_CENSUS_SQL = """
+WITH s AS (SELECT DISTINCT src, dst FROM follow_edges WHERE src <> dst),
+l AS (SELECT v, o, CASE WHEN count(*) = 2 THEN 'm' ELSE min(k) END AS k FROM (
+        SELECT src AS v, dst AS o, 'o' AS k FROM s UNION ALL SELECT dst, src, 'i' FROM s) GROUP BY v, o),
+met AS (SELECT a.v, a.o AS p, b.o AS q, least(a.k, b.k) || greatest(a.k, b.k) AS k, c.v IS NOT NULL AS closed
+        FROM l a JOIN l b ON a.v = b.v AND a.o < b.o LEFT JOIN l c ON c.v = a.o AND c.o = b.o),
+names(k, triad) AS (VALUES
+  ('oo', '021D'), ('ii', '021U'), ('io', '021C'), ('im', '111D'), ('mo', '111U'), ('mm', '201'),
+  ('ii,io,oo', '030T'), ('io,io,io', '030C'), ('im,im,oo', '120D'), ('ii,mo,mo', '120U'), ('im,io,mo', '120C'),
+  ('im,mm,mo', '210'), ('mm,mm,mm', '300')),
+found AS (
+  SELECT k, count(*) AS n FROM met WHERE NOT closed GROUP BY k UNION ALL
+  SELECT k, count(*) FROM (SELECT string_agg(k, ',' ORDER BY k) AS k FROM met WHERE closed
+                           GROUP BY least(v, p), v + p::HUGEINT + q, greatest(v, q)) GROUP BY k)
+SELECT triad, coalesce(n, 0)::BIGINT AS n_triads FROM names LEFT JOIN found USING (k)"""

@@ -4,9 +4,10 @@ from wedgeworks.sources.edge_text import read_edges, read_paths, write_edges, wr
 from wedgeworks.sources.edge_lines import (
     classify_lines,
     parse_edge_lines,
+    read_split,
     reject_edge_lines,
     validation_summary,
-    write_validated_lines,
+    write_split,
 )
 
 __all__ = [
@@ -16,7 +17,8 @@ __all__ = [
     "write_paths",
     "classify_lines",
     "parse_edge_lines",
+    "read_split",
     "reject_edge_lines",
     "validation_summary",
-    "write_validated_lines",
+    "write_split",
 ]
