@@ -157,7 +157,13 @@ def near_duplicates(documents: DataFrame, percent: int) -> DataFrame:
 
     banded = sets.select("set_key", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
-    edges = banded.join(heads, "band").where("set_key > a").select("a", F.col("set_key").alias("b"))
+    # A set is linked to the least of its bands' heads, and those heads to each other. Near copies have
+    # most heads in common, so their links are few however many bands they share.
+    met = banded.join(heads, "band").groupBy("set_key").agg(F.array_sort(F.collect_set("a")).alias("heads"))
+    edges = met.select(F.inline(F.expr("""concat(
+        array(struct(heads[0] as a, set_key as b)),
+        zip_with(slice(heads, 1, size(heads) - 1), slice(heads, 2, size(heads) - 1), (x, y) -> struct(x as a, y as b)))"""))
+    ).where("a != b").distinct()
     groups = connected_components(edges).withColumnsRenamed({"node": "set_key", "label": "group"})
 
     # One document stands for each candidate set; its text is read again for the comparison.

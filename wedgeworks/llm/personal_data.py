@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,13 @@ from pyspark.sql import DataFrame
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 _OUTSIDE = 0
+#: Words, with padding, whose labels are decoded at once; a longer run is decoded by itself.
+BATCH_WORDS = 1 << 16
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# Patterns read every character a bounded number of times, however long a word or a number is.
+_LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
@@ -38,14 +44,33 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """E-mail addresses, leftmost first: a domain after ``@`` and all that may stand before it."""
+    last, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > last and text[start - 1] in _LOCAL_PART:
+            start -= 1
+        domain = _DOMAIN.match(text, at) if start < at else None
+        if domain:
+            last = domain.end()
+            yield "email", start, last
+        at = text.find("@", max(at + 1, last))
+
+
+def _is_byte(number: str) -> bool:
+    digits = number.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans (kind, start, end) by kind, then start; ends are exclusive, places count characters."""
     found: list[Span] = []
     if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+        found += _emails(text)
     if _DIGITS.search(text):
         if "." in text:
-            found += [("ip", *m.span()) for m in _IP.finditer(text) if max(map(int, m[0].split("."))) <= 255]
+            found += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = re.sub(r"[ -]", "", m[0]) if m.end() - m.start() >= 13 else ""
             if 13 <= len(digits) <= 19 and luhn(digits):
@@ -144,10 +169,17 @@ class ChainModel:
     emission: np.ndarray
     transition: np.ndarray
 
-    def decode(self, runs: list[list[list[str]]]) -> list[np.ndarray]:
-        """Most likely labels of each run of words (given by their features), all runs step by step."""
-        scores, mask = self._scores(runs)
-        n, longest, _ = scores.shape
+    def scores(self, features: list[str]) -> np.ndarray:
+        """What a word's features say for each label."""
+        return self.emission[[self.index[f] for f in features if f in self.index]].sum(axis=0)
+
+    def decode(self, runs: list[np.ndarray]) -> list[np.ndarray]:
+        """Most likely labels of each run of words, given by their scores; all runs step by step."""
+        n, longest = len(runs), max(map(len, runs))
+        scores = np.zeros((n, longest, self.emission.shape[1]))
+        mask = np.zeros((n, longest), dtype=bool)
+        for i, run in enumerate(runs):
+            scores[i, :len(run)], mask[i, :len(run)] = run, True
         best, back = scores[:, 0], np.zeros(scores.shape, np.int64)
         for t in range(1, longest):
             through = best[:, :, None] + self.transition
@@ -159,16 +191,6 @@ class ChainModel:
             labels[:, t - 1] = back[np.arange(n), t, labels[:, t]]
         return [row[:len(run)] for row, run in zip(labels, runs)]
 
-    def _scores(self, runs: list[list[list[str]]]) -> tuple[np.ndarray, np.ndarray]:
-        longest = max(map(len, runs))
-        scores = np.zeros((len(runs), longest, self.emission.shape[1]))
-        mask = np.zeros((len(runs), longest), dtype=bool)
-        for i, run in enumerate(runs):
-            for t, features in enumerate(run):
-                scores[i, t] = self.emission[[self.index[f] for f in features if f in self.index]].sum(axis=0)
-                mask[i, t] = True
-        return scores, mask
-
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     top = x.max(axis=axis, keepdims=True)
@@ -217,22 +239,38 @@ def train_chain(table: list[tuple[str, list[Span]]], steps: int = 150, rate: flo
     return ChainModel(index, emission, transition)
 
 
+def _batches(places: list[tuple[int, list[tuple[int, int]]]]) -> Iterator[list[tuple[int, list[tuple[int, int]]]]]:
+    """Runs of similar length together, so that padding them to the longest takes bounded room."""
+    part: list[tuple[int, list[tuple[int, int]]]] = []
+    for place in sorted(places, key=lambda x: len(x[1])):
+        if part and (len(part) + 1) * len(place[1]) > BATCH_WORDS:
+            yield part
+            part = []
+        part.append(place)
+    if part:
+        yield part
+
+
 def added_spans(texts: list[str], known: list[list[Span]], model: ChainModel) -> list[list[Span]]:
     """Spans that the model finds in each text beside the known ones, without touching those."""
     places = [(i, run) for i, text in enumerate(texts) for run in marked_runs(text)]
     found: list[list[Span]] = [[] for _ in texts]
-    places.sort(key=lambda x: len(x[1]))
-    for first in range(0, len(places), 4096):
-        part = places[first:first + 4096]
-        decoded = model.decode([[word_features(texts[i], a, b) for a, b in run] for i, run in part])
+    taken = []
+    for spans in known:  # starts in order, and how far the spans up to each reach
+        ordered = sorted((s, e) for _, s, e in spans)
+        taken.append(([s for s, _ in ordered], list(accumulate((e for _, e in ordered), max))))
+    for part in _batches(places):
+        decoded = model.decode([np.array([model.scores(word_features(texts[i], a, b)) for a, b in run]) for i, run in part])
         for (i, run), labels in zip(part, decoded):
             last = _OUTSIDE
+            starts, reach = taken[i]
             for (a, b), label in zip(run, labels.tolist()):
                 while b > a and texts[i][b - 1] in ".,;:!?\"'":
                     b -= 1
                 while a < b and texts[i][a] in "\"'":
                     a += 1
-                if label == _OUTSIDE or a == b or any(s < b and a < e for _, s, e in known[i]):
+                before = bisect_left(starts, b)
+                if label == _OUTSIDE or a == b or before and reach[before - 1] > a:
                     last = _OUTSIDE
                 elif label == last:
                     found[i][-1] = (found[i][-1][0], found[i][-1][1], b)
@@ -262,7 +300,8 @@ def find_personal_data(documents: DataFrame, model: ChainModel, *columns: str, r
 
     The counts and the hash cover the patterns' spans, ``spans`` also the model's. With
     ``redacted`` a column ``redacted`` holds the text without personal data, null for null. A null
-    text counts as empty elsewhere.
+    text counts as empty elsewhere. Repeated rows are each returned, an empty table gives an empty
+    result, and other columns may have any names but those of the result.
     """
     given = documents.select(*columns, "text")
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors whose bitmaps one task holds, and queries it answers on them.
-BLOCK_VECTORS, BLOCK_QUERIES = 65_536, 512
+#: Vectors whose bitmaps one task holds, and queries it answers on them at most.
+BLOCK_VECTORS, BLOCK_QUERIES = 65_536, 16_384
 
 
 class BitSlicedIndex:
@@ -24,7 +24,7 @@ class BitSlicedIndex:
     def __init__(self, codes: np.ndarray):
         self.n, self.dimensions = codes.shape
         self.least = int(codes.min()) if codes.size else 0
-        shifted = (codes - self.least).astype(np.uint64)
+        shifted = codes.astype(np.uint64) - np.int64(self.least).astype(np.uint64)  # right modulo 2^64
         self.width = max(1, int(shifted.max()).bit_length()) if codes.size else 1
         words = -(-self.n // 64)
         self.full = self._pack(np.ones(self.n, np.uint8), words)
@@ -92,10 +92,10 @@ class BitSlicedIndex:
                     break
         rows = np.concatenate([self._rows(sure), self._rows(open_)[:k - n_sure]])
         word, bit = rows // 64, (rows % 64).astype(np.uint64)
-        score = np.full(len(rows), offset, np.int64)
+        score = np.full(len(rows), offset, np.int64 if len(total) < 62 and abs(offset) < 1 << 62 else object)
         for level, part in enumerate(total):
-            score += (part[word] >> bit & np.uint64(1)).astype(np.int64) << level
-        return rows, score
+            score += (part[word] >> bit & np.uint64(1)).astype(np.int64).astype(score.dtype) << level
+        return rows, np.clip(score, -1 << 63, (1 << 63) - 1).astype(np.int64)
 
     def _rows(self, bitmap: np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
@@ -104,11 +104,12 @@ class BitSlicedIndex:
 def quantise(vectors: DataFrame, scale: int) -> DataFrame:
     """Rows (vec_id, codes) with ``floor(scale * x)`` of each component as double.
 
-    Rows whose vector is null, or holds a null or non-finite component, are left out.
+    Rows whose vector is null, or holds a component that is null, not finite or, so scaled, beyond 64
+    bits, are left out.
     """
-    sound = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    sound = f"embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < {2.0**62 / scale}D)"
     return vectors.where(sound).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("int")).alias("codes"))
+        "vec_id", F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double"))).alias("codes"))
 
 
 def top_inner_products(codes: DataFrame, queries: str, k: int) -> DataFrame:
@@ -117,14 +118,16 @@ def top_inner_products(codes: DataFrame, queries: str, k: int) -> DataFrame:
     ``queries`` is a condition on vec_id. Returns (query_id, rank, vec_id, score), rank 1 the
     best; equal scores go to the smaller vec_id. Each query is compared with every row but itself;
     rows that repeat an id count as rows of their own. Queries with fewer partners get them all.
-    All vectors must have one length; an empty table gives an empty result.
+    All vectors must have one length; an empty table gives an empty result. A score beyond 64 bits
+    becomes the nearest number within.
 
     Blocks of vectors meet blocks of queries, each pair in a task of its own that passes on its k
     best, so neither side is ever held whole.
     """
     rows = codes.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     n_blocks = -(-rows.count() // BLOCK_VECTORS) or 1
-    n_slabs = -(-rows.where(queries).count() // BLOCK_QUERIES) or 1
+    # As few slabs as keep all cores busy: every slab needs a copy of the vectors and their index.
+    n_slabs = max(-(-rows.where(queries).count() // BLOCK_QUERIES), -(-2 * codes.sparkSession.sparkContext.defaultParallelism // n_blocks))
     vectors = (rows.withColumn("block", F.expr(f"cast(pmod(xxhash64(row), {n_blocks}) as int)"))
                .withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(n_slabs - 1)))))
     asked = (rows.where(queries).withColumn("slab", F.expr(f"cast(pmod(xxhash64(row), {n_slabs}) as int)"))
