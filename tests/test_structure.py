@@ -73,6 +73,53 @@ def test_core_numbers_equal_peeling(spark, edges):
     assert {r.vertex: (r.n_neighbors, r.core) for r in found.collect()} == peeled_cores(edges)
 
 
+def reachable(links, start):
+    seen, todo = {start}, [start]
+    while todo:
+        v = todo.pop()
+        todo += (new := {b for a, b in links if a == v} - seen)
+        seen |= new
+    return seen
+
+
+@pytest.mark.parametrize("edges", [hub_graph() + [(1, 0)], random_graph(9, 30, 40), random_graph(10, 40, 55)], ids=["hub", "sparse", "random"])
+def test_strong_components_reach_each_other(spark, edges):
+    links = {(a, b) for a, b in edges if a != b}
+    reach = {v: reachable(links, v) for e in links for v in e}
+    expected = {}
+    for v, far in reach.items():
+        group = [u for u in far if v in reach[u]]
+        expected[v] = (min(group), len(group))
+    found = structure.strongly_connected_accounts(make_edges(spark, edges)).collect()
+    assert {r.vertex: (r.component, r.n_members) for r in found} == expected
+
+
+def peeled_trusses(edges):
+    """Truss numbers by removing links that lie on too few trios of what is left."""
+    links = {(min(e), max(e)) for e in edges if e[0] != e[1]}
+
+    def trios(left):
+        near = {}
+        for a, b in left:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+        return {(a, b): len(near[a] & near[b]) for a, b in left}
+
+    first, left, k, found = trios(links), links, 2, {}
+    while left:
+        weak = {link for link, n in trios(left).items() if n < k - 1}
+        found |= {link: (first[link], k) for link in weak}
+        left = left - weak
+        k += not weak
+    return found
+
+
+@pytest.mark.parametrize("edges", [random_graph(11), random_graph(12, 12, 110), hub_graph()], ids=["random", "dense", "hub"])
+def test_truss_numbers_equal_peeling(spark, edges):
+    found = structure.follow_truss_numbers(make_edges(spark, edges)).collect()
+    assert {(r.low_id, r.high_id): (r.n_trios, r.truss) for r in found} == peeled_trusses(edges)
+
+
 def test_components_of_chains_and_stars(spark):
     order = random.Random(3).sample(range(1000), 1000)
     chain = list(zip(order, order[1:]))
@@ -98,4 +145,5 @@ def test_empty_graph(spark):
     for edges in (make_edges(spark, []), make_edges(spark, [(1, 1)])):
         assert account_pagerank(edges).count() == structure.account_core_numbers(edges).count() == 0
         assert structure.mutual_follow_circles(edges).count() == structure.follow_distance_from_seeds(edges, []).count() == 0
+        assert structure.strongly_connected_accounts(edges).count() == structure.follow_truss_numbers(edges).count() == 0
         assert {r.n_triads for r in structure.triad_census(edges).collect()} == {0}

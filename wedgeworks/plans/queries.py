@@ -482,6 +482,25 @@ SELECT src, rank, candidate, n_common FROM (
          candidate, n_common::BIGINT AS n_common FROM cand) WHERE rank <= 10"""
 
 
+def suggestion_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the new follows the suggestions foresaw, by rank, to tell how many to show."""
+    return reach.suggestion_backtest(tables.follow_edges(spark, folder), tables.follow_batch(spark, folder))
+
+
+SUGGESTION_BACKTEST_SQL = f"""
+WITH suggested AS ({FOLLOW_SUGGESTIONS_SQL}),
+fresh AS (SELECT DISTINCT src, dst FROM follow_batch b WHERE dst >= 0 AND src <> dst
+          AND NOT EXISTS (SELECT 1 FROM follow_edges e WHERE e.src = b.src AND e.dst = b.dst)),
+per_rank AS (
+  SELECT r.rank::BIGINT AS rank, count(g.src)::BIGINT AS n_suggested, count(f.src)::BIGINT AS n_followed
+  FROM range(1, 11) AS r(rank)
+  LEFT JOIN (SELECT * FROM suggested WHERE src IN (SELECT src FROM fresh)) g ON g.rank = r.rank
+  LEFT JOIN fresh f ON f.src = g.src AND f.dst = g.candidate GROUP BY r.rank)
+SELECT rank, n_suggested, n_followed,
+  sum(n_followed) OVER (ORDER BY rank)::DOUBLE / nullif((SELECT count(*) FROM fresh), 0) AS found_share
+FROM per_rank"""
+
+
 # ---- raw edge lines --------------------------------------------------------------
 
 def edge_lines_parse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -604,6 +623,16 @@ r(vertex, hops) USING KEY (vertex) AS (
 SELECT vertex, hops FROM r"""
 
 
+def strongly_connected_accounts(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    """Groups of accounts in which everyone can reach everyone else along follows."""
+    return structure.strongly_connected_accounts(_bounded(spark, folder, max_id))
+
+
+def follow_truss_numbers(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    """How tightly knit the group around each pair of linked accounts is."""
+    return structure.follow_truss_numbers(_bounded(spark, folder, max_id))
+
+
 def triad_census(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
     """Number of connected three-account patterns of each of the 13 kinds."""
     return structure.triad_census(_bounded(spark, folder, max_id))
