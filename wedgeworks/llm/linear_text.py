@@ -87,53 +87,78 @@ class TextModel:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """Texts with their 0/1 label as ``y``, for at most ``rows`` rows of ``labels`` chosen by hash.
+    """Texts with their 0/1 label ``y``, for at most ``rows`` rows of ``labels`` chosen by hash; ``fit`` marks four fifths.
 
     The bound makes the labels safe to copy to every task, so no text is shuffled.
     """
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
               .select("doc_id", F.col(label).cast("int").alias("y"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "y")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "text", "y", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) != 0).alias("fit"))
 
 
-def collect_features(sample: DataFrame, features: Features, rows: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct features and labels of the sample, at most ``rows`` texts even if ids repeat."""
+def surest_features(sample: DataFrame, features: Features, certainty: float = 5.0, least: int = 250,
+                    most: int = 1000) -> list[tuple[int, float]]:
+    """Features that tell the labels of ``sample`` (text, y) apart best, each with its log-count ratio, label 1 over label 0.
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A feature's sureness is the difference between the two labels' shares of texts with it, in standard
+    deviations of a feature that has nothing to do with the label. The ``least`` surest are taken, and
+    up to ``most`` of those with ``certainty``. Texts are counted where they lie; only the choice reaches the driver.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, (1 << features.bits) + 1), np.int64)  # the last column counts texts
         for batch in batches:
+            labels = batch.column(1).to_numpy()
             for piece in pieces(batch.column(0)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes() for x in features.distinct(piece)], pa.binary()),
-                     batch.column(1).slice(piece.first, len(piece))], names=["found", "y"])
-
-    found = sample.select("text", "y").mapInArrow(extract, "found binary, y int").limit(rows).toArrow()
-    return ([np.frombuffer(x, np.int32) for x in found.column("found").to_pylist()],
-            found.column("y").to_numpy().astype(np.float64))
-
-
-def log_count_ratios(found: list[np.ndarray], y: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Naive Bayes log-count ratio of each feature, label 1 over label 0, and how sure it is.
-
-    Sureness is the difference between the two labels' shares of texts with the feature, in
-    standard deviations of a feature that has nothing to do with the label.
+                for found, y in zip(features.distinct(piece), labels[piece.first:]):
+                    seen[y, found] += 1
+                    seen[y, -1] += 1
+        used = np.flatnonzero(seen.any(axis=0))
+        for part in np.array_split(used, len(used) // 100_000 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, seen[:, part])], names=["feature", "n0", "n1"])
+
+    counts = (sample.select("text", "y").mapInArrow(count, "feature int, n0 bigint, n1 bigint")
+              .groupBy("feature").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).checkpoint())
+    texts = counts.where(F.col("feature") == 1 << features.bits).first()
+    if not texts or not texts.n0 or not texts.n1:
+        return []
+    overall = (F.col("n0") + F.col("n1")) / (texts.n0 + texts.n1)
+    chance = F.sqrt(overall * (1 - overall) * (1 / texts.n0 + 1 / texts.n1))
+    sure = F.when(chance > 0, F.abs(F.col("n1") / texts.n1 - F.col("n0") / texts.n0) / chance).otherwise(0.0)
+    chosen = (counts.where(F.col("feature") < 1 << features.bits).withColumn("sure", sure)
+              .orderBy(F.desc("sure"), "feature").limit(most).collect())
+    return [(r.feature, float(np.log((r.n1 + 0.5) / (texts.n1 + 1) / ((r.n0 + 0.5) / (texts.n0 + 1)))))
+            for i, r in enumerate(chosen) if r.sure >= certainty or i < least and r.sure > 0]
+
+
+def feature_slots(chosen: list[tuple[int, float]], bits: int) -> np.ndarray:
+    """Place of each feature in a model, from 1; 0 for features not in use."""
+    slots = np.zeros(1 << bits, np.int32)
+    slots[[feature for feature, _ in chosen]] = np.arange(1, len(chosen) + 1)
+    return slots
+
+
+def training_rows(sample: DataFrame, features: Features, slots: np.ndarray, n: int, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Dense 0/1 rows over the ``n`` features in use behind a constant 1, labels, and which rows are to fit.
+
+    A text takes a bit per feature on its way, however long it is. At most ``rows`` texts count even if ids repeat.
     """
-    n = np.array([(y == 0).sum(), (y == 1).sum()])
-    seen = np.stack([np.bincount(np.concatenate([x for x, v in zip(found, y) if v == label]), minlength=1 << bits) for label in (0, 1)])
-    share = (seen + 0.5) / (n[:, None] + 1)
-    overall = seen.sum(axis=0) / n.sum()
-    chance = np.sqrt(overall * (1 - overall) * (1 / n).sum())
-    apart = np.abs(seen[1] / n[1] - seen[0] / n[0])
-    return np.log(share[1] / share[0]), np.divide(apart, chance, out=np.zeros(1 << bits), where=chance > 0)
 
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch.column(0)):
+                held = np.zeros((len(piece), n + 1), bool)
+                for row, found in zip(held, features.distinct(piece)):
+                    row[slots[found]] = True
+                held[:, 0] = True
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in np.packbits(held, axis=1)], pa.binary()),
+                                                  *(batch.column(i).slice(piece.first, len(piece)) for i in (1, 2))], names=["held", "y", "fit"])
 
-def matrix(found: list[np.ndarray], slots: np.ndarray, n: int) -> np.ndarray:
-    """Dense 0/1 rows over the ``n - 1`` features in use; column 0 is the constant 1."""
-    rows = np.zeros((len(found), n), np.float32)
-    for row, x in zip(rows, found):
-        row[slots[x]] = 1
-    rows[:, 0] = 1
-    return rows
+    found = sample.select("text", "y", "fit").mapInArrow(extract, "held binary, y int, fit boolean").limit(rows).toPandas()
+    bits = np.frombuffer(b"".join(found["held"]), np.uint8).reshape(len(found), -(-(n + 1) // 8))
+    return (np.unpackbits(bits, axis=1, count=n + 1).astype(np.float32), found["y"].to_numpy(np.float64), found["fit"].to_numpy(bool))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 25) -> np.ndarray:
@@ -152,25 +177,19 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 25) ->
     return w
 
 
-def train(found: list[np.ndarray], y: np.ndarray, features: Features, ridge: float, certainty: float = 5.0,
-          most: int = 1000, scale_by_ratio: bool = False) -> TextModel:
-    """Fit a model on the features that tell the labels apart with ``certainty``.
+def train(x: np.ndarray, y: np.ndarray, features: Features, chosen: list[tuple[int, float]], ridge: float,
+          scale_by_ratio: bool = False) -> TextModel:
+    """Fit a model to ``x``, whose columns are the constant and the ``chosen`` features.
 
-    At most ``most`` features are used, the surest first. With ``scale_by_ratio`` each feature
-    counts with its log-count ratio instead of 1. Without both labels the model says the one
-    label there is, or one half where there are no rows.
+    With ``scale_by_ratio`` each feature counts with its log-count ratio instead of 1. Without both
+    labels the model says the one label there is, or one half where there are no rows.
     """
-    slots = np.zeros(1 << features.bits, np.int32)
     if not len(y) or y.min() == y.max():
         bias = 0.0 if not len(y) else (5.0 if y[0] else -5.0)
-        return TextModel(features, slots, np.zeros(1), bias)
-    ratio, sure = log_count_ratios(found, y, features.bits)
-    chosen = np.argsort(-sure, kind="stable")[:most]
-    chosen = chosen[sure[chosen] >= certainty]
-    slots[chosen] = np.arange(1, len(chosen) + 1)
-    scale = np.append(1.0, ratio[chosen] if scale_by_ratio else np.ones(len(chosen)))
-    w = fit_logistic(matrix(found, slots, len(scale)) * scale.astype(np.float32), y, ridge) * scale
-    return TextModel(features, slots, np.append(0.0, w[1:]), float(w[0]))
+        return TextModel(features, feature_slots([], features.bits), np.zeros(1), bias)
+    scale = np.array([1.0, *(ratio if scale_by_ratio else 1.0 for _, ratio in chosen)])
+    w = fit_logistic(x * scale.astype(np.float32), y, ridge) * scale
+    return TextModel(features, feature_slots(chosen, features.bits), np.append(0.0, w[1:]), float(w[0]))
 
 
 def map_pieces(documents: DataFrame, columns: list[str | Column], schema: str,

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wedgeworks.llm.linear_text import (
-    Features, TextModel, collect_features, fit_logistic, labelled_sample, map_pieces, matrix, train)
+    Features, TextModel, feature_slots, fit_logistic, labelled_sample, map_pieces, surest_features, train, training_rows)
 from wedgeworks.llm.text_arrays import Piece, mix, range_hashes, words_of
 
 FEATURES = Features(sizes=(0, 4), bits=20, fold_case=False)
@@ -34,14 +34,14 @@ def train_quality(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_RO
 
     Four fifths of the sample fit the weights, the rest the calibration.
     """
-    found, y = collect_features(labelled_sample(documents, labels, "quality", rows), FEATURES, rows)
-    order = np.random.default_rng(3).permutation(len(y))
-    fit, rest = order[len(y) // 5:], order[:len(y) // 5]
-    model = train([found[i] for i in fit], y[fit], FEATURES, RIDGE)
-    return calibrate(model, [found[i] for i in rest], y[rest])
+    sample = labelled_sample(documents, labels, "quality", rows)
+    chosen = surest_features(sample.where("fit"), FEATURES)
+    x, y, fit = training_rows(sample, FEATURES, feature_slots(chosen, FEATURES.bits), len(chosen), rows)
+    model = train(x[fit], y[fit], FEATURES, chosen, RIDGE)
+    return calibrate(model, x[~fit], y[~fit]) if len(model.weights) > 1 else model
 
 
-def calibrate(model: TextModel, found: list[np.ndarray], y: np.ndarray) -> TextModel:
+def calibrate(model: TextModel, x: np.ndarray, y: np.ndarray) -> TextModel:
     """Fit slope and offset of the model's margin to texts it has not seen.
 
     Both labels are smoothed towards one half, so that a perfect split keeps a finite slope. A
@@ -50,7 +50,7 @@ def calibrate(model: TextModel, found: list[np.ndarray], y: np.ndarray) -> TextM
     good, bad = (y == 1).sum(), (y == 0).sum()
     if not good or not bad:
         return model
-    margin = matrix(found, model.slots, len(model.weights)) @ np.append(model.bias, model.weights[1:])
+    margin = x @ np.append(model.bias, model.weights[1:])
     target = np.where(y == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     offset, slope = fit_logistic(np.stack([np.ones(len(y)), margin], axis=1).astype(np.float32), target, 1e-3)
     if slope <= 0:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wedgeworks.llm.linear_text import Features, TextModel, collect_features, labelled_sample, map_pieces, train
+from wedgeworks.llm.linear_text import Features, TextModel, feature_slots, labelled_sample, map_pieces, surest_features, train, training_rows
 
 FEATURES = Features(sizes=(5,), bits=20)
 #: Labelled rows that a model is fitted on at most.
@@ -19,8 +19,10 @@ RIDGE = 1.0
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> TextModel:
     """Learn from texts of ``documents`` (doc_id, text) whose ``labels`` (doc_id, toxic) are 0 or 1."""
-    found, y = collect_features(labelled_sample(documents, labels, "toxic", rows), FEATURES, rows)
-    return train(found, y, FEATURES, RIDGE, scale_by_ratio=True)
+    sample = labelled_sample(documents, labels, "toxic", rows)
+    chosen = surest_features(sample, FEATURES)
+    x, y, _ = training_rows(sample, FEATURES, feature_slots(chosen, FEATURES.bits), len(chosen), rows)
+    return train(x, y, FEATURES, chosen, RIDGE, scale_by_ratio=True)
 
 
 def score_toxicity(documents: DataFrame, model: TextModel, *columns: str) -> DataFrame:
