@@ -72,29 +72,42 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Posterior of every host's rate of good pages: rows (host, rate, upper_bound).
 
     ``hosts`` lists the hosts to judge; ``outcomes`` has one row (host, good) per labelled page,
-    ``good`` 0 or 1. Hosts without a labelled page take over their domain's or suffix's rate.
+    ``good`` 0 or 1. A host's prior is the rate of its domain's other hosts, whose prior is the rate of the
+    suffix's other domains, and so on: no outcome counts both in a prior and beside it. How strong each
+    prior is follows from how far units lie from it. Hosts without a labelled page get their prior.
     """
-    by_host = (outcomes.where("host is not null and good is not null").groupBy("host")
-               .agg(F.count("*").alias("n"), F.sum("good").alias("good")).checkpoint())
-    total = by_host.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
-    rate = F.lit((total["good"] + 1) / (total["n"] + 2) if total["n"] else 0.5)
-    placed = by_host.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", url_suffix(F.col("host")))
-
-    def shrunk(units: DataFrame, name: str) -> DataFrame:
-        s = _strength(units)
-        return units.withColumn(name, (F.col("good") + s * F.col("prior")) / (F.col("n") + s)).drop("n", "good", "prior")
-
     sums = (F.sum("n").alias("n"), F.sum("good").alias("good"))
-    suffixes = shrunk(placed.groupBy("suffix").agg(*sums).withColumn("prior", rate), "suffix_rate")
-    domains = shrunk(placed.groupBy("domain", "suffix").agg(*sums).join(suffixes, "suffix")
-                        .withColumnRenamed("suffix_rate", "prior").drop("suffix"), "domain_rate")
-    strength = _strength(placed.join(domains, "domain").withColumnRenamed("domain_rate", "prior"))
-    judged = (hosts.select("host").distinct().withColumn("domain", registered_domain(F.col("host")))
-              .withColumn("suffix", url_suffix(F.col("host")))
-              .join(by_host, "host", "left").join(domains, "domain", "left").join(suffixes, "suffix", "left")
-              .na.fill(0, ["n", "good"]).withColumn("prior", F.coalesce("domain_rate", "suffix_rate", rate)))
-    size, rate = F.col("n") + strength, F.col("rate")
-    judged = judged.withColumn("rate", (F.col("good") + strength * F.col("prior")) / size)
+    by_host = (outcomes.where("host is not null and good is not null").groupBy("host")
+               .agg(F.count("*").alias("n"), F.sum("good").alias("good"))
+               .withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", url_suffix(F.col("host"))).checkpoint())
+    total = by_host.agg(*sums).first()
+    by_domain, by_suffix = by_host.groupBy("domain", "suffix").agg(*sums), by_host.groupBy("suffix").agg(*sums)
+
+    def with_prior(units: DataFrame, parents: DataFrame, key: str, strength: float) -> DataFrame:
+        """Add the rate of each unit's siblings, shrunk towards the parent's own prior."""
+        parents = parents.select(key, *(F.col(c).alias(f"all_{c}") for c in ("n", "good", "prior")))
+        rest = F.col("all_n") - F.col("n") + strength
+        return units.join(parents, key).withColumn(
+            "prior", (F.col("all_good") - F.col("good") + strength * F.col("all_prior")) / rest).drop("all_n", "all_good", "all_prior")
+
+    overall = ((total["good"] or 0) - F.col("good") + 1) / ((total["n"] or 0) - F.col("n") + 2)
+    suffixes = by_suffix.withColumn("prior", overall)
+    of_suffix = _strength(suffixes)
+    domains = with_prior(by_domain, suffixes, "suffix", of_suffix)
+    of_domain = _strength(domains)
+    of_host = _strength(with_prior(by_host, domains, "domain", of_domain))
+
+    # The same again for the hosts to judge; whoever has no outcomes has counts of 0.
+    def counted(units: DataFrame, known: DataFrame, key: str) -> DataFrame:
+        return units.join(known.select(key, "n", "good"), key, "left").na.fill(0, ["n", "good"])
+
+    judged = hosts.select("host").where("host is not null").distinct()
+    judged = judged.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", url_suffix(F.col("host")))
+    suffixes = counted(judged.select("suffix").distinct(), by_suffix, "suffix").withColumn("prior", overall)
+    domains = with_prior(counted(judged.select("domain", "suffix").distinct(), by_domain, "domain"), suffixes, "suffix", of_suffix)
+    judged = with_prior(counted(judged, by_host, "host"), domains, "domain", of_domain)
+    size, rate = F.col("n") + of_host, F.col("rate")
+    judged = judged.withColumn("rate", (F.col("good") + of_host * F.col("prior")) / size)
     return judged.select("host", "rate", F.least(
         F.lit(1.0), rate + BOUND * F.sqrt(rate * (1 - rate) / (size + 1))).alias("upper_bound"))
 
