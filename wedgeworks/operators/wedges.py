@@ -165,16 +165,17 @@ def _from_smallest(p: Column, q: Column, r: Column) -> Column:
     )
 
 
-def directed_triangles(edges: DataFrame) -> DataFrame:
+def directed_triangles(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Every directed triangle of the simple graph once: ``(v1, v2, v3)`` with
-    ``v1 -> v2 -> v3 -> v1`` and ``v1`` the smallest id. Copies and loops are ignored."""
+    ``v1 -> v2 -> v3 -> v1`` and ``v1`` the smallest id. Copies and loops are ignored.
+    ``pairs`` is as for ``weighted_triangles``."""
     x, y, z = F.col("x"), F.col("y"), F.col("z")
     cycles = F.array(
         F.when(forward_cycle(), _from_smallest(x, y, z)),
         F.when(backward_cycle(), _from_smallest(x, z, y)),
     )
     return (
-        weighted_triangles(edges)
+        weighted_triangles(edges, pairs)
         .select(F.explode(cycles).alias("t"))
         .where(F.col("t").isNotNull())
         .select("t.v1", "t.v2", "t.v3")

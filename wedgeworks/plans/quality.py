@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgeworks.operators.filters import weighted_edges
+from wedgeworks.operators.filters import stored_weights, weighted_edges
 from wedgeworks.operators.wedges import undirected_pairs
 
 
@@ -18,7 +18,7 @@ def edge_multiplicity_report(edges: DataFrame) -> DataFrame:
     rows touching a negative id. All figures come from the copy-weighted pairs (one
     shuffle with map-side combining) plus one distinct count of ids."""
     spark = edges.sparkSession
-    w = weighted_edges(edges)
+    w = stored_weights(edges)
     src, dst, n = F.col("src"), F.col("dst"), F.col("w")
     per_pair = w.agg(
         F.coalesce(F.sum(n), _zero()).alias("n_rows"),
