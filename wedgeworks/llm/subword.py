@@ -1,15 +1,18 @@
-"""Encode and decode texts with the pieces of a SentencePiece model file.
-
-Each word, marked in front with the sign for a space, gets the segmentation with the highest sum
-of piece scores. Distinct words are sorted, which makes them a trie in depth-first order: a word
-shares its first letters with the one before it and takes over the best scores already found for
-them. Every worker segments a word once and looks it up from then on.
+"""Encode and decode texts with the pieces of a merge-based SentencePiece model file.
+
+The ids are those of the model's own encoder, which merges the neighbours that form the best ranked
+piece until none do. A text is cut before each run of spaces, where no piece crosses. The walk over a
+word keeps, for every prefix, the last piece of that prefix's encoding. A piece can only follow
+another if merging the two together leaves the same two, and exactly one piece does so at each place.
+Distinct words are sorted, which makes them a trie in depth-first order: a word shares its first
+letters with the one before it and takes over what is already known of them. Every worker segments a
+word once and looks it up from then on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +24,76 @@ from wedgeworks.llm.text_arrays import Piece, pieces
 SPACE = "▁"
 
 
+#: Pairs of pieces whose merging a worker remembers.
+KNOWN_PAIRS = 1_000_000
+
+
 @dataclass
 class PieceTable:
-    """Score and id of each piece and of each beginning of one, ids of single bytes, every id's bytes.
+    """Rank and id of each piece and of each beginning of one, ids of single bytes, every id's bytes.
 
-    A text that only begins pieces has the score minus infinity.
+    A text that only begins pieces has an infinite rank.
     """
 
-    scores: dict[str, tuple[float, int]]
+    ranks: dict[str, tuple[float, int]]
     byte_ids: list[int]
     content: list[bytes]
-    byte_score: float
+    pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
 
     @classmethod
     def load(cls, model_file: str) -> PieceTable:
-        """Read a model with byte pieces.
-
-        Files of merge-based models hold ranks 0, -1, -2 ... where others hold log-probabilities;
-        a rank r then counts as the log-probability that Zipf's law gives it, -log(1 + r).
-        """
+        """Read a merge-based model with byte pieces; other models raise a ValueError."""
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
         n = model.get_piece_size()
         normal = [i for i in range(n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        score = np.array([model.get_score(i) for i in normal])
-        if (score == np.round(score)).all():
-            score = -np.log1p(-score)
+        rank = [-model.get_score(i) for i in normal]
         texts = [model.id_to_piece(i) for i in normal]
+        if any(r != round(r) for r in rank) or any(SPACE in t.lstrip(SPACE) for t in texts) or not any(map(model.is_byte, range(n))):
+            raise ValueError(f"{model_file} is no merge-based model with byte pieces and spaces in front")
         content = [b""] * n
         for i, text in zip(normal, texts):
             content[i] = text.replace(SPACE, " ").encode()
         byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         for b, i in enumerate(byte_ids):
             content[i] = bytes([b])
-        scores = {text[:k]: (-np.inf, -1) for text in texts for k in range(1, len(text))}
-        scores.update((t, (s, i)) for t, s, i in zip(texts, score.tolist(), normal))
-        return cls(scores, byte_ids, content, float(score.min()) - 1)
+        ranks = {text[:k]: (np.inf, -1) for text in texts for k in range(1, len(text))}
+        ranks.update((t, (r, i)) for t, r, i in zip(texts, rank, normal))
+        return cls(ranks, byte_ids, content)
+
+    def merge(self, text: str) -> list[str]:
+        """Merge neighbours, best ranked piece first and of equals the leftmost, until none form a piece."""
+        parts = list(text)
+        none = (np.inf, -1)
+        while len(parts) > 1:
+            rank, at = min((self.ranks.get(a + b, none)[0], i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == np.inf:
+                break
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def follows(self, left: str, right: str) -> bool:
+        """Whether the piece ``right`` stays whole after the piece ``left``, which is empty at a beginning."""
+        known = self.pairs.get((left, right))
+        if known is None:
+            if len(self.pairs) >= KNOWN_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[left, right] = self.merge(left + right) == ([left, right] if left else [right])
+        return known
 
     def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each; a word's spaces are marked.
 
-        Characters without a piece, and the sign for a space where a text itself holds it, are
-        written byte by byte. Of equal sums the one with the longer last piece wins.
+        Characters without a piece are written byte by byte. So is the sign for a space where a text
+        itself holds it, which the model's encoder would turn into a space.
         """
         found: list[list[int]] = [[]] * len(words)
-        # Per prefix of the current word: its best score, where the last piece starts and its ids,
-        # and the places from which a piece may still go on.
-        best, back, own, live = [0.0], [0], [()], [[]]
+        # Per prefix of the current word: its last piece, where that starts and its ids, and the
+        # places from which a piece may still go on.
+        last, back, own, live = [""], [0], [()], [[]]
         before = ""
-        get = self.scores.get
+        get = self.ranks.get
         for n in sorted(range(len(words)), key=words.__getitem__):
             word = words[n]
             shared = 0
@@ -78,22 +101,19 @@ class PieceTable:
                 if a != b:
                     break
                 shared += 1
-            del best[shared + 1:], back[shared + 1:], own[shared + 1:], live[shared + 1:]
+            del last[shared + 1:], back[shared + 1:], own[shared + 1:], live[shared + 1:]
             marked = word.replace(SPACE, "\0").replace(" ", SPACE)
             for end in range(shared + 1, len(word) + 1):
-                top, at, ids, going = -1e300, end - 1, (), []
+                text, at, ids, going = "", end - 1, (), []
                 for start in (*live[-1], end - 1):
                     piece = get(marked[start:end])
                     if piece is not None:
                         going.append(start)
-                        if best[start] + piece[0] > top:
-                            top, at, ids = best[start] + piece[0], start, (piece[1],)
-                if not ids:
-                    raw = word[end - 1].encode()
-                    top, ids = best[end - 1] + self.byte_score * len(raw), tuple(self.byte_ids[b] for b in raw)
-                best.append(top)
+                        if not ids and piece[1] >= 0 and self.follows(last[start], marked[start:end]):
+                            text, at, ids = marked[start:end], start, (piece[1],)
+                last.append(text)
                 back.append(at)
-                own.append(ids)
+                own.append(ids or tuple(self.byte_ids[b] for b in word[end - 1].encode()))
                 live.append(going)
             before = word
             path, end = [], len(word)
@@ -114,7 +134,11 @@ def encode_piece(piece: Piece, cache: SegmentCache) -> tuple[np.ndarray, np.ndar
     used = np.diff(piece.offsets) > 0
     data = np.insert(piece.data, piece.offsets[:-1][used], 32)
     offsets = piece.offsets + np.concatenate([[0], np.cumsum(used)])
-    start = np.flatnonzero(data == 32)
+    space = data == 32
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    begins[offsets[:-1][used]] = True
+    start = np.flatnonzero(begins)
     ids, length = cache.encode(data, start, np.append(start[1:], len(data)))
     total = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
     return ids, total[np.searchsorted(start, offsets)]
