@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wedgeworks import DEFAULT_MAX_ID
 from wedgeworks.operators import filters, neighbors, walks
 from wedgeworks.plans import batch as batch_plans
-from wedgeworks.plans import counters, crawl, influence, quality, reach, structure, triangles
+from wedgeworks.plans import counters, crawl, influence, proximity, quality, reach, structure, triangles
 from wedgeworks.session import fresh_path
 from wedgeworks.sources import edge_lines as lines_plans
 from wedgeworks.sources import edge_text as text_sources
@@ -597,6 +597,16 @@ def account_pagerank(spark: SparkSession, folder: str, max_id: int | None = None
     return influence.account_pagerank(_bounded(spark, folder, max_id))
 
 
+def similar_accounts_by_walks(spark: SparkSession, folder: str, max_id: int | None = None,
+                              seeds: Iterable[int] | None = None) -> DataFrame:
+    """Accounts closest to each seed, by default to every follower of a new follow that could not be resolved."""
+    if seeds is None:
+        start = tables.follow_batch(spark, folder).where("dst is null").select(F.col("src").alias("vertex"))
+    else:
+        start = spark.createDataFrame([(int(s),) for s in seeds], "vertex bigint")
+    return proximity.similar_accounts_by_walks(_bounded(spark, folder, max_id), start)
+
+
 def account_core_numbers(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
     """How deep each account sits in the core of the network."""
     return structure.account_core_numbers(_bounded(spark, folder, max_id))
