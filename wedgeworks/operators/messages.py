@@ -16,6 +16,11 @@ from wedgeworks.operators.skew import shuffle_partitions
 PIECE_EDGES = 100_000
 
 
+def n_pieces(degree: str | Column, piece_edges: int | None = None) -> Column:
+    """Number of pieces that ``degree`` edges of one account are dealt in."""
+    return F.ceil((F.col(degree) if isinstance(degree, str) else degree) / F.lit(piece_edges or PIECE_EDGES)).cast("int")
+
+
 def dealt_edges(edges: DataFrame, source: str, target: str, piece_edges: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Edges as (source, piece, target), kept for many rounds, and per source its ``degree`` and ``n_pieces``.
 
@@ -25,7 +30,7 @@ def dealt_edges(edges: DataFrame, source: str, target: str, piece_edges: int | N
     pairs = edges.select(F.col(source).alias("source"), F.col(target).alias("target"))
     degrees = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("degree")).select(
         F.col("source").alias("vertex"), "degree",
-        F.ceil(F.col("degree") / F.lit(piece_edges or PIECE_EDGES)).cast("int").alias("n_pieces")).checkpoint()
+        n_pieces("degree", piece_edges).alias("n_pieces")).checkpoint()
     split = degrees.where("n_pieces > 1").select(F.col("vertex").alias("source"), "n_pieces")
     piece = F.pmod(F.xxhash64("target"), F.coalesce("n_pieces", F.lit(1))).cast("int")
     dealt = pairs.join(split, "source", "left").select("source", piece.alias("piece"), "target").checkpoint()
