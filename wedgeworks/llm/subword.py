@@ -38,7 +38,7 @@ class PieceTable:
     ranks: dict[str, tuple[float, int]]
     byte_ids: list[int]
     content: list[bytes]
-    pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
+    pairs: dict[int, bool] = field(default_factory=dict)
 
     @classmethod
     def load(cls, model_file: str) -> PieceTable:
@@ -73,14 +73,15 @@ class PieceTable:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def follows(self, left: str, right: str) -> bool:
-        """Whether the piece ``right`` stays whole after the piece ``left``, which is empty at a beginning."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= KNOWN_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merge(left + right) == ([left, right] if left else [right])
-        return known
+    def follows(self, pair: int, left: str, right: str) -> bool:
+        """Whether the piece ``right`` stays whole after the piece ``left``, which is empty at a beginning.
+
+        The answer is kept in ``pairs`` under the number ``pair``.
+        """
+        if len(self.pairs) >= KNOWN_PAIRS:
+            self.pairs.clear()
+        answer = self.pairs[pair] = self.merge(left + right) == ([left, right] if left else [right])
+        return answer
 
     def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each; a word's spaces are marked.
@@ -89,11 +90,11 @@ class PieceTable:
         itself holds it, which the model's encoder would turn into a space.
         """
         found: list[list[int]] = [[]] * len(words)
-        # Per prefix of the current word: its last piece, where that starts and its ids, and the
-        # places from which a piece may still go on.
-        last, back, own, live = [""], [0], [()], [[]]
+        # Per prefix of the current word: the id of its last piece (-1 for none or bytes), where that
+        # starts, and the places from which a piece may still go on.
+        last, back, live = [-1], [0], [()]
         before = ""
-        get = self.ranks.get
+        get, known, n_ids = self.ranks.get, self.pairs.get, len(self.content)
         for n in sorted(range(len(words)), key=words.__getitem__):
             word = words[n]
             shared = 0
@@ -101,26 +102,36 @@ class PieceTable:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:], back[shared + 1:], own[shared + 1:], live[shared + 1:]
+            del last[shared + 1:], back[shared + 1:], live[shared + 1:]
             marked = word.replace(SPACE, "\0").replace(" ", SPACE)
             for end in range(shared + 1, len(word) + 1):
-                text, at, ids, going = "", end - 1, (), []
+                top, at, going = -1, end - 1, []
                 for start in (*live[-1], end - 1):
                     piece = get(marked[start:end])
-                    if piece is not None:
-                        going.append(start)
-                        if not ids and piece[1] >= 0 and self.follows(last[start], marked[start:end]):
-                            text, at, ids = marked[start:end], start, (piece[1],)
-                last.append(text)
+                    if piece is None:
+                        continue
+                    going.append(start)
+                    own = piece[1]
+                    if top < 0 <= own:
+                        pair = last[start] * n_ids + own
+                        fits = known(pair)
+                        if fits is None:
+                            fits = self.follows(pair, marked[back[start]:start] if last[start] >= 0 else "", marked[start:end])
+                        if fits:
+                            top, at = own, start
+                last.append(top)
                 back.append(at)
-                own.append(ids or tuple(self.byte_ids[b] for b in word[end - 1].encode()))
                 live.append(going)
             before = word
-            path, end = [], len(word)
+            ids, end = [], len(word)
             while end:
-                path.append(own[end])
+                if last[end] >= 0:
+                    ids.append(last[end])
+                else:
+                    ids.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode()))
                 end = back[end]
-            found[n] = [i for ids in reversed(path) for i in ids]
+            ids.reverse()
+            found[n] = ids
         length = np.fromiter(map(len, found), np.int32, len(found))
         return np.fromiter((i for ids in found for i in ids), np.int32, int(length.sum())), length
 
