@@ -10,6 +10,7 @@ from tests.graphs import HUB
 from wedgeworks.operators.skew import split_skewed_join
 from wedgeworks.plans import queries as q
 from wedgeworks.plans.counters import count_closed_walks
+from wedgeworks.streaming.triangles import new_triangles
 
 
 def plan_of(df):
@@ -69,3 +70,19 @@ def test_heavy_key_is_spread_over_tasks(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["two_hop_reach", "approx_two_hop_reach", "follow_suggestions"])
+def test_two_hop_walks_are_merged_where_they_are_made(spark, data_dir, name):
+    out = io.StringIO()
+    with redirect_stdout(out):
+        getattr(q, name)(spark, os.path.join(data_dir, "sf0.001")).explain()
+    last_shuffle = next(line for line in out.getvalue().splitlines() if "Exchange hashpartitioning" in line)
+    assert "hashpartitioning(part#" in last_shuffle and "REPARTITION_BY_NUM" in last_shuffle
+
+
+def test_a_large_batch_of_new_edges_is_not_replicated(spark):
+    new = spark.range(1_000_000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    stored = make_edges(spark, [(2, 0)])
+    assert "Broadcast" not in plan_of(new_triangles(stored, new)).split("LocalTableScan")[0]
+    assert new_triangles(stored, new).first()[0] == 1
