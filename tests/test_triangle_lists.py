@@ -40,7 +40,7 @@ def test_copies_are_counted(spark):
 
 
 def test_stored_tables_take_less_room_than_checkpoints(spark):
-    edges = spark.range(50_000).selectExpr("id AS src", "id * 7 % 50000 AS dst")
+    edges = spark.range(50_000).selectExpr("id div 20 AS src", "id * 7 % 2500 AS dst")
     start = bytes_below(spark)
     assert stored(edges).count() == 50_000
     middle = bytes_below(spark)
