@@ -10,6 +10,7 @@ from tests.test_random_graphs import random_graph
 from wedgeworks.operators.rounds import stored
 from wedgeworks.operators.wedges import closed_wedges, higher_neighbours, on_cycle, weighted_triangles
 from wedgeworks.plans.structure import strongly_connected_accounts
+from wedgeworks.plans.triangles import new_follow_triangle_closure
 from wedgeworks.session import shared_dir
 
 
@@ -57,3 +58,13 @@ def test_fallen_off_accounts_leave_no_copy_of_the_graph(spark):
     assert {tuple(r) for r in found.collect()} == {(i, i, 1) for i in range(7)} | {(7, 7, 2), (8, 7, 2)}
     folders = {p.split("/round-")[1].split("/")[0] for p in bytes_below(spark).keys() - before.keys() if "/round-" in p}
     assert len(folders) == 1
+
+
+def test_closure_keeps_only_what_followed_accounts_follow(spark):
+    # Copies of edges and of new follows change nothing; 50 edges lie apart from the new follows.
+    edges = make_edges(spark, [(2, 3)] * 3 + [(3, 1)] * 2 + [(2, 4), (4, 1)] + [(1, 2)] * 2 + [(i, i + 1) for i in range(100, 150)])
+    before = bytes_below(spark)
+    found = new_follow_triangle_closure(edges, make_edges(spark, [(1, 2), (1, 2), (3, 2), (4, 4)]))
+    kept = [os.path.dirname(p) for p in bytes_below(spark).keys() - before.keys() if "/stored-" in p]
+    assert {tuple(r) for r in spark.read.parquet(*set(kept)).collect()} == {(2, 3), (2, 4)}
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2, True)]
