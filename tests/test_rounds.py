@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.conftest import make_edges
+from wedgeworks.operators.messages import along, dealt_edges
 from wedgeworks.operators.rounds import LatestRound
 from wedgeworks.plans.influence import account_pagerank
 from wedgeworks.plans.structure import account_core_numbers, follow_truss_numbers, strongly_connected_accounts
@@ -34,3 +35,12 @@ def test_a_job_leaves_one_round_behind(spark, job):
     assert job(edges).count()
     rounds = {path.split("/round-")[1].split("/")[0] for path in stored(spark) - before if "/round-" in path}
     assert len(rounds) == 1
+
+
+def test_a_piece_of_edges_is_one_row(spark):
+    pairs = [(1, i) for i in range(2, 52)] + [(2, 1)]
+    dealt, degrees = dealt_edges(make_edges(spark, pairs), "src", "dst", piece_edges=10)
+    assert dealt.count() <= 5 + 1
+    degree = {1: 50, 2: 1}
+    assert sorted(map(tuple, along(dealt, degrees, "degree").collect())) == sorted((dst, degree[src]) for src, dst in pairs)
+    dealt.unpersist()
