@@ -94,6 +94,11 @@ def test_strong_components_reach_each_other(spark, edges):
     assert {r.vertex: (r.component, r.n_members) for r in found} == expected
 
 
+def test_sides_of_a_trio_hold_each_account_once(spark):
+    sides = structure.trio_sides(spark.createDataFrame([(3, 1, 2)], "x bigint, y bigint, z bigint"))
+    assert sorted(map(tuple, sides.collect())) == [(1, 2, 3), (1, 3, 2), (2, 3, 1)]
+
+
 def peeled_trusses(edges):
     """Truss numbers by removing links that lie on too few trios of what is left."""
     links = {(min(e), max(e)) for e in edges if e[0] != e[1]}
